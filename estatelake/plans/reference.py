@@ -56,3 +56,68 @@ ORDER BY price DESC, area DESC, title ASC NULLS LAST, location ASC NULLS LAST LI
 """)
 
 SILVER_LISTINGS_SQL = over_gold("SELECT title, price, area, bedrooms, bathrooms, location FROM g")
+
+TYPE_COUNTS_SQL = over_gold("""
+SELECT property_type, count(*) AS listings FROM g WHERE contains(lower(location), 'cairo') GROUP BY property_type
+""")
+
+MIN_PRICE_SQL = over_gold("""
+SELECT min(price) AS min_price, count(*) AS listings FROM g
+WHERE contains(lower(location), 'zayed') AND property_type = 'Villa'
+""")
+
+SAMPLE_LISTINGS_SQL = over_gold("""
+SELECT CAST(row_number() OVER (ORDER BY price, area DESC, title NULLS LAST, location NULLS LAST,
+            bedrooms NULLS LAST, bathrooms NULLS LAST) AS INTEGER) AS rank,
+       title, location, price, area, bedrooms, bathrooms
+FROM g WHERE property_type = 'Apartment' AND contains(lower(location), 'new cairo')
+ORDER BY rank LIMIT 20
+""")
+
+AVERAGE_PRICE_SQL = over_gold("""
+SELECT location, property_type, count(*) AS listings,
+  CAST((sum(price)::HUGEINT * 200 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_price
+FROM g GROUP BY location, property_type
+""")
+
+PRICE_RANGE_SQL = over_gold("""
+SELECT location, title, price AS price_egp, area AS area_sqm FROM g
+WHERE property_type = 'Apartment' AND price BETWEEN 2000000 AND 5000000
+""")
+
+CHEAPEST_SQL = over_gold("""
+SELECT CAST(row_number() OVER (ORDER BY price, area DESC, title NULLS LAST, location NULLS LAST,
+            bedrooms NULLS LAST, bathrooms NULLS LAST) AS INTEGER) AS rank,
+       title, location, price, area, property_type
+FROM g WHERE lower(trim(property_type)) = 'villa'
+  AND (contains(lower(location), 'zayed') OR contains(lower(location), 'october')) AND price <= 20000000
+ORDER BY rank LIMIT 10
+""")
+
+PRICE_PROFILE_SQL = over_gold("""
+SELECT location, property_type, count(*) AS listings,
+  quantile_cont(CAST(price AS DOUBLE), 0.5) AS median_price,
+  quantile_cont(price_per_sqm, 0.5) AS median_price_per_sqm,
+  min(price) AS min_price, max(price) AS max_price
+FROM g GROUP BY location, property_type
+""")
+
+ANSWER_REQUESTS_SQL = over_gold("""
+SELECT * FROM (WITH req AS (
+  SELECT request_id, lower(trim(property_type)) AS t, min_price, max_price, min_area,
+         list_filter(list_transform(coalesce(location_patterns, []), lambda p: lower(p)), lambda p: trim(p) <> '') AS pats
+  FROM search_requests
+), m AS (
+  SELECT r.request_id, g.title, g.location, g.price, g.area, g.property_type,
+    row_number() OVER (PARTITION BY r.request_id ORDER BY g.price, g.area DESC, g.title NULLS LAST,
+                       g.location NULLS LAST, g.property_type NULLS LAST) AS rn
+  FROM req r JOIN g ON (r.t IS NULL OR lower(trim(g.property_type)) = r.t)
+   AND (len(r.pats) = 0 OR len(list_filter(r.pats, lambda p: contains(lower(g.location), p))) > 0)
+   AND (r.min_price IS NULL OR g.price >= r.min_price) AND (r.max_price IS NULL OR g.price <= r.max_price)
+   AND (r.min_area IS NULL OR g.area >= r.min_area)
+)
+SELECT request_id, CAST(rn AS INTEGER) AS rank, true AS matched, title, location, price, area, property_type FROM m WHERE rn <= 10
+UNION ALL
+SELECT request_id, NULL, false, NULL, NULL, NULL, NULL, NULL FROM search_requests
+WHERE request_id NOT IN (SELECT request_id FROM m))
+""")
