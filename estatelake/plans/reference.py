@@ -121,3 +121,82 @@ UNION ALL
 SELECT request_id, NULL, false, NULL, NULL, NULL, NULL, NULL FROM search_requests
 WHERE request_id NOT IN (SELECT request_id FROM m))
 """)
+
+_READY = ("(contains(lower(title), 'ready to move') OR contains(lower(title), 'ready-to-move') OR "
+          "contains(lower(title), 'rtm') OR contains(lower(title), 'move in') OR contains(lower(title), 'move-in'))")
+_COMPOUND = ("coalesce((SELECT name FROM compound_names WHERE contains(lower({t}.title), lower(name)) "
+             "ORDER BY priority LIMIT 1), 'unknown')")
+
+# Training input before the price trim: log price, repaired location, allowed types.
+_TRAIN_START = """
+t1 AS (
+  SELECT title, price, area, bedrooms, bathrooms,
+    CASE loc2 WHEN 'North Coast-sahel' THEN 'North Coast-Sahel' WHEN 'New Cairo - 5th Settlement' THEN 'New Cairo'
+              ELSE loc2 END AS location,
+    property_type, price_per_sqm, log_price
+  FROM (SELECT *, ln(1 + price) AS log_price, regexp_replace(location, '^\\s+|\\s+$', '', 'g') AS loc2 FROM g)
+  WHERE property_type NOT IN ('Building', 'Unknown')
+), b AS (
+  SELECT quantile_cont(price, 0.01) AS lo, quantile_cont(price, 0.99) AS hi FROM t1
+), t2 AS (
+  SELECT t1.* FROM t1, b WHERE price BETWEEN lo AND hi AND area > 0 AND price >= 5000 * area
+), s AS (
+  SELECT location, property_type, count(*) AS n, quantile_cont(log_price, 0.1) AS q10,
+         quantile_cont(log_price, 0.9) AS q90 FROM t2 GROUP BY location, property_type
+), t3 AS (
+  SELECT t2.* FROM t2 JOIN s USING (location, property_type)
+  WHERE log_price BETWEEN q10 - 1.5 * (q90 - q10) AND q90 + 1.5 * (q90 - q10)
+), tf AS (
+  SELECT *, CASE WHEN """ + _READY + """ THEN 1 ELSE 0 END AS is_ready, """ + _COMPOUND.format(t="t3") + """ AS compound
+  FROM t3
+)"""
+
+
+def over_training(select: str) -> str:
+    """A query over the training frame ``tf`` (and its intermediate steps)."""
+    return f"WITH g AS (\n{GOLD_LISTINGS_SQL}\n), {_TRAIN_START}\n{select}"
+
+
+TRAINING_FRAME_SQL = over_training(
+    "SELECT title, price, area, bedrooms, bathrooms, location, property_type, price_per_sqm, log_price, "
+    "CAST(is_ready AS INTEGER) AS is_ready, compound FROM tf")
+
+TRIM_QUANTILES_SQL = over_training("""
+SELECT b.lo AS q01, b.hi AS q99, (SELECT count(*) FROM t1) AS rows_before,
+       (SELECT count(*) FROM t1 WHERE price BETWEEN b.lo AND b.hi) AS rows_kept FROM b
+""")
+
+SEGMENT_OUTLIERS_SQL = over_training("""
+SELECT s.location, s.property_type, s.n, s.q10, s.q90, s.q10 - 1.5 * (s.q90 - s.q10) AS lower,
+       s.q90 + 1.5 * (s.q90 - s.q10) AS upper,
+       (SELECT count(*) FROM t2 WHERE t2.location = s.location AND t2.property_type = s.property_type
+          AND NOT (t2.log_price BETWEEN s.q10 - 1.5 * (s.q90 - s.q10) AND s.q90 + 1.5 * (s.q90 - s.q10))) AS removed
+FROM s
+""")
+
+COMPOUND_COVERAGE_SQL = over_training("""
+SELECT count(*) FILTER (WHERE compound <> 'unknown') AS identified, count(*) AS total,
+  CASE WHEN count(*) = 0 THEN NULL ELSE
+    CAST((count(*) FILTER (WHERE compound <> 'unknown')::HUGEINT * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+  END AS percent,
+  count(DISTINCT compound) FILTER (WHERE compound <> 'unknown') AS compounds
+FROM tf
+""")
+
+TOP_COMPOUNDS_BY_COUNT_SQL = over_training("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, compound) AS INTEGER) AS rank, compound, count(*) AS listings
+FROM tf WHERE compound <> 'unknown' GROUP BY compound ORDER BY rank LIMIT 25
+""")
+
+TOP_COMPOUNDS_BY_MEDIAN_SQL = over_training("""
+SELECT CAST(row_number() OVER (ORDER BY m DESC, compound) AS INTEGER) AS rank, compound, m AS median_price,
+       format('{:,}', CAST(round_even(m, 0) AS BIGINT)) AS median_text
+FROM (SELECT compound, quantile_cont(CAST(price AS DOUBLE), 0.5) AS m FROM tf WHERE compound <> 'unknown'
+      GROUP BY compound) ORDER BY rank LIMIT 10
+""")
+
+TITLE_FLAGS_SQL = over_gold("""
+SELECT title, CAST(CASE WHEN """ + _READY + """ THEN 1 ELSE 0 END AS INTEGER) AS is_ready,
+       """ + _COMPOUND.format(t="d") + """ AS compound
+FROM (SELECT DISTINCT title FROM g) d
+""")
