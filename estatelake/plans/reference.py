@@ -200,3 +200,39 @@ SELECT title, CAST(CASE WHEN """ + _READY + """ THEN 1 ELSE 0 END AS INTEGER) AS
        """ + _COMPOUND.format(t="d") + """ AS compound
 FROM (SELECT DISTINCT title FROM g) d
 """)
+
+_DQ = "(SELECT DISTINCT ON (question_id) question_id, query FROM questions)"
+
+TAG_TYPES_SQL = f"""
+SELECT DISTINCT q.question_id, t.target AS property_type
+FROM {_DQ} q JOIN arabic_terms t ON t.kind = 'type' AND contains(q.query, t.term)
+"""
+
+_LOC_HITS = f"""
+hits AS (
+  SELECT q.question_id, t.term, t.target FROM {_DQ} q
+  JOIN arabic_terms t ON t.kind = 'location' AND contains(q.query, t.term)
+), kept AS (
+  SELECT DISTINCT h.question_id, h.target FROM hits h
+  WHERE NOT EXISTS (SELECT 1 FROM hits o WHERE o.question_id = h.question_id AND length(o.term) > length(h.term)
+                    AND contains(o.term, h.term))
+)"""
+
+TAG_LOCATIONS_SQL = f"WITH {_LOC_HITS} SELECT question_id, target AS pattern FROM kept"
+
+TRIAGE_SQL = f"""
+WITH {_LOC_HITS}, ty AS (
+  SELECT q.question_id, list_sort(list_distinct(list(t.target))) AS types FROM {_DQ} q
+  JOIN arabic_terms t ON t.kind = 'type' AND contains(q.query, t.term) GROUP BY q.question_id
+), lo AS (
+  SELECT question_id, list_sort(list(target)) AS locations FROM kept GROUP BY question_id
+), gr AS (SELECT DISTINCT lower(term) AS g FROM arabic_terms WHERE kind = 'greeting')
+SELECT q.question_id,
+  CASE WHEN q.query IS NULL OR trim(regexp_replace(q.query, '\\s', '', 'g')) = '' THEN 'empty'
+       WHEN coalesce(len(ty.types), 0) = 0 AND coalesce(len(lo.locations), 0) = 0
+        AND regexp_replace(regexp_replace(lower(q.query), '[!"#$%&''()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~]', '', 'g'),
+                           '^\\s+|\\s+$', '', 'g') IN (SELECT g FROM gr) THEN 'greeting'
+       ELSE 'data' END AS route,
+  coalesce(ty.types, []) AS types, coalesce(lo.locations, []) AS locations
+FROM {_DQ} q LEFT JOIN ty USING (question_id) LEFT JOIN lo USING (question_id)
+"""
