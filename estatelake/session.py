@@ -39,6 +39,15 @@ def table_root(spark: SparkSession, data_dir: str) -> str:
     return f"{base}/{key}"
 
 
+def ship_code() -> None:
+    """Serialise this package's functions by value when they run inside Python
+    workers, so executors need no installed copy of the package."""
+    import estatelake
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(estatelake)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "estatelake") -> SparkSession:
     """A local session configured like the cluster one (AQE on, UTC, no UI)."""
     return (
