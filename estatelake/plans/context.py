@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ class JobContext:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def run_path(self, name: str) -> str:
+        """A location private to this job run (streams, checkpoints, batch manifests)."""
+        if "run" not in self._vocab:
+            self._vocab["run"] = uuid.uuid4().hex[:16]
+        return f"{self.root}/runs/{self._vocab['run']}/{name}"
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace layer table ``name`` with ``df`` and return a scan of it."""
         write_layer(df, self.path(name), partition_by)

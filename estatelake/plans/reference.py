@@ -236,3 +236,28 @@ SELECT q.question_id,
   coalesce(ty.types, []) AS types, coalesce(lo.locations, []) AS locations
 FROM {_DQ} q LEFT JOIN ty USING (question_id) LEFT JOIN lo USING (question_id)
 """
+
+APPEND_BRONZE_SQL = """
+SELECT file_name, line_no, source, landed_at, title, price, location, area, bedrooms, bathrooms FROM listing_rows
+"""
+
+STREAM_BRONZE_SQL = """
+SELECT file_name, line_no, source, scraped_at, landed_at, title, price, location, area, bedrooms, bathrooms
+FROM listing_rows
+"""
+
+STREAM_LOCATION_COUNTS_SQL = """
+SELECT CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS scrape_date, source,
+  count(*) FILTER (WHERE NOT (landed_at > scraped_at + INTERVAL 7 DAY)) AS on_time,
+  count(*) FILTER (WHERE landed_at > scraped_at + INTERVAL 7 DAY) AS late
+FROM listing_rows GROUP BY ALL
+"""
+
+_NULLIF = "nullif({c}, '') AS {c}"
+READ_LISTING_CSV_SQL = "SELECT source, " + ", ".join(
+    _NULLIF.format(c=c) for c in ["title", "price", "location", "area", "bedrooms", "bathrooms"]) + \
+    ", CASE WHEN source = 'embedded' THEN nullif(property_type, '') END AS property_type FROM listing_rows"
+
+READ_LISTING_WORKBOOKS_SQL = "SELECT " + ", ".join(
+    _NULLIF.format(c=c) for c in ["title", "price", "location", "area", "bedrooms", "bathrooms"]) + \
+    " FROM listing_rows WHERE source = 'textcards'"

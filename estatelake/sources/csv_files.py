@@ -35,4 +35,5 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.options(**_COMMON, multiLine="true", inferSchema="false").csv(path)
     renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
-    return df.withColumnsRenamed(renamed) if renamed else df
+    df = df.withColumnsRenamed(renamed) if renamed else df
+    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
