@@ -1,7 +1,8 @@
 """Header CSV exports of listing rows: written and read back without loss.
 
-Values keep leading and trailing spaces, quotes and newlines: every field is
-quoted, quotes are doubled, and neither side trims white space. Reading is
+Values keep leading and trailing spaces, quotes and newlines: fields holding a
+quote, comma or newline are quoted, quotes are doubled, and neither side trims
+white space. Reading is
 multi-line (quoted newlines) and drops a byte-order mark from the header. An
 empty string reads back as NULL, as NULL does.
 """
@@ -24,7 +25,7 @@ def write_csv(df: DataFrame, path: str, columns: list[str], with_bom: bool = Fal
     out = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
     if with_bom:
         out = out.withColumnRenamed(columns[0], BOM + columns[0])
-    out.write.mode("overwrite").options(**_COMMON, quoteAll="true").csv(path)
+    out.write.mode("overwrite").options(**_COMMON).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
