@@ -10,9 +10,14 @@ STREET_SEPARATOR = "\n/\n"    # "city\n/\nstreet" layout of positional cards
 UNKNOWN_LOCATION = "UNKNOWN"
 
 
-def is_garbage_location(c: Column) -> Column:
-    """True when the lower-cased text contains ``ago``."""
-    return F.lower(c).contains(GARBAGE_MARK)
+# A whole text that is a relative time, such as "3 days ago" or "an hour ago".
+RELATIVE_TIME = r"(?i)^\s*(\d+|an?|one)\s+(second|minute|hour|day|week|month|year)s?\s+ago\s*$"
+
+
+def is_garbage_location(c: Column, anchored: bool = False) -> Column:
+    """True when the lower-cased text contains ``ago`` (so "Lagoons" counts too);
+    with ``anchored`` only when the whole text is a relative time."""
+    return c.rlike(RELATIVE_TIME) if anchored else F.lower(c).contains(GARBAGE_MARK)
 
 
 def city_token(c: Column) -> Column:

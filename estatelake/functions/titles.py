@@ -7,6 +7,8 @@ compiles into generated code; the size guard keeps the expression bounded.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,32 +30,51 @@ def load_vocabulary(df: DataFrame, priority: str, term: str) -> list[tuple[int,
     return sorted(((int(r[0]), r[1]) for r in rows), key=lambda pt: (pt[0], pt[1]))
 
 
-def first_contained(text: Column, vocabulary: list[tuple[int, str]], default: str, output_lower: bool = False) -> Column:
+def _word_pattern(term: str) -> str:
+    """Case-insensitive whole-word pattern for a literal term (spaces match any white space)."""
+    words = [re.escape(w) for w in term.lower().split()]
+    return r"(?iU)(?<!\w)" + r"\s+".join(words) + r"(?!\w)"
+
+
+def first_contained(text: Column, vocabulary: list[tuple[int, str]], default: str, output_lower: bool = False,
+                    whole_words: bool = False) -> Column:
     """The term with the lowest priority whose lower-cased form is a substring of
-    the lower-cased ``text``; ``default`` when none matches or text is NULL."""
+    the lower-cased ``text`` (or, with ``whole_words``, appears as whole words);
+    ``default`` when none matches or text is NULL."""
     lowered = F.lower(text)
     expr = None
     for _, term in vocabulary:
         value = F.lit(term.lower() if output_lower else term)
-        cond = lowered.contains(term.lower())
+        cond = text.rlike(_word_pattern(term)) if whole_words else lowered.contains(term.lower())
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def classify_type(title: Column, type_terms: list[tuple[int, str]]) -> Column:
-    """Property type from the title (``Village flat`` is Villa, ``Twin house`` Unknown)."""
-    return first_contained(title, type_terms, UNKNOWN_TYPE)
+def classify_type(title: Column, type_terms: list[tuple[int, str]], whole_words: bool = False) -> Column:
+    """Property type from the title (``Village flat`` is Villa, ``Twin house`` Unknown);
+    ``whole_words`` stops "Village" from meaning Villa."""
+    return first_contained(title, type_terms, UNKNOWN_TYPE, whole_words=whole_words)
 
 
-def extract_compound(title: Column, compound_names: list[tuple[int, str]]) -> Column:
-    """Compound name of the lowest priority contained in the lower-cased title, else ``unknown``."""
-    return first_contained(title, compound_names, UNKNOWN_COMPOUND, output_lower=True)
+def extract_compound(title: Column, compound_names: list[tuple[int, str]], longest_whole_word: bool = False) -> Column:
+    """Compound name of the lowest priority contained in the lower-cased title, else ``unknown``.
+
+    With ``longest_whole_word`` the longest name that appears as whole words wins
+    (``hacienda bay`` over ``hacienda``; ``ora`` no longer matches "panoramic").
+    """
+    if not longest_whole_word:
+        return first_contained(title, compound_names, UNKNOWN_COMPOUND, output_lower=True)
+    by_length = [(-len(n), n) for _, n in compound_names]
+    ordered = [(i, n) for i, (_, n) in enumerate(sorted(by_length))]
+    return first_contained(title, ordered, UNKNOWN_COMPOUND, output_lower=True, whole_words=True)
 
 
-def flag_ready(title: Column, phrases: list[str] = READY_PHRASES) -> Column:
-    """1 when the lower-cased title contains a ready phrase, else 0 (NULL title gives 0)."""
+def flag_ready(title: Column, phrases: list[str] = READY_PHRASES, whole_words: bool = False) -> Column:
+    """1 when the lower-cased title contains a ready phrase, else 0 (NULL title gives 0);
+    ``whole_words`` stops "apartment" from counting as "rtm"."""
     lowered = F.lower(title)
     hit = F.lit(False)
     for p in phrases:
-        hit = hit | F.coalesce(lowered.contains(p), F.lit(False))
+        found = title.rlike(_word_pattern(p)) if whole_words else lowered.contains(p)
+        hit = hit | F.coalesce(found, F.lit(False))
     return hit.cast("int")

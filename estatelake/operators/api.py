@@ -61,9 +61,12 @@ def api_records(api_responses: DataFrame, keep: list[str] | None = None) -> Data
     """
     keep = keep or []
     ok = with_parsed_body(distinct_responses(api_responses).where(F.col("http_status") == 200))
+    # posexplode_outer keeps the body parsed once: the inner form makes the optimizer
+    # add non-null / non-empty filters that would parse every body again.
     return ok.select(
-        "response_id", *keep, F.posexplode(F.col("parsed.results")).alias("pos0", "record")
-    ).select("response_id", *keep, (F.col("pos0") + 1).alias("position"), "record")
+        "response_id", *keep, F.posexplode_outer(F.col("parsed.results")).alias("pos0", "record")
+    ).where(F.col("pos0").isNotNull()).select(
+        "response_id", *keep, (F.col("pos0") + 1).cast("int").alias("position"), "record")
 
 
 def flatten_records(records: DataFrame) -> DataFrame:

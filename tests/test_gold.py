@@ -79,3 +79,18 @@ def test_top_expensive_total_order(spark):
     silver = spark.createDataFrame(rows, "title string, location string, price bigint, area int")
     got = [tuple(r) for r in gold.top_expensive(silver, 3).collect()]
     assert got == [("c", "L", 10, 9), ("a", "L", 10, 5), ("b", "L", 10, 5)]
+
+
+def test_correction_options(spark):
+    from estatelake.functions.locations import is_garbage_location
+
+    names = [(1, "hacienda"), (2, "hacienda bay"), (3, "ora")]
+    df = spark.createDataFrame([("Village flat",), ("Apartment for sale",), ("Hacienda Bay chalet",),
+                                ("Panoramic view",), ("Ready to move villa",)], "t string")
+    rows = df.select(classify_type(F.col("t"), TYPES, whole_words=True), flag_ready(F.col("t"), whole_words=True),
+                     extract_compound(F.col("t"), names, longest_whole_word=True)).collect()
+    assert [r[0] for r in rows] == ["Unknown", "Apartment", "Chalet", "Unknown", "Villa"]
+    assert [r[1] for r in rows] == [0, 0, 0, 0, 1]
+    assert [r[2] for r in rows] == ["unknown", "unknown", "hacienda bay", "unknown", "unknown"]
+    locs = spark.createDataFrame([("3 days ago",), ("Blue Lagoons, North Coast",), ("an hour ago",)], "l string")
+    assert [r[0] for r in locs.select(is_garbage_location(F.col("l"), anchored=True)).collect()] == [True, False, True]
