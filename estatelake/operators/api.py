@@ -69,7 +69,7 @@ def api_records(api_responses: DataFrame, keep: list[str] | None = None) -> Data
         "response_id", *keep, (F.col("pos0") + 1).cast("int").alias("position"), "record")
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
+def flatten_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 23 export columns of each record; ``ready_by`` keeps its first 10 characters."""
     cols = []
     for name, path in EXPORT_COLUMNS:
@@ -77,7 +77,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
         if name == "ready_by":
             c = F.substring(c, 1, 10)
         cols.append(c.alias(name))
-    return records.select("response_id", "position", *cols)
+    return records.select("response_id", "position", *cols, *(keep or []))
 
 
 def api_bronze_rows(api_responses: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Batch-by-batch append of landed listing files into bronze, safe to rerun and restart.
 
 A batch is all rows landed in the same hour. A run takes the files that the
-manifest does not yet record, rewrites the bronze partitions of the batches
-they belong to (from every landed row of those batches, so files recorded
-earlier are kept), then records the new files. Re-running a batch or
+manifest does not yet record, rewrites the bronze partitions (one per landing
+date, so storage holds a few large partitions rather than one per hour) that
+their batches fall in, from every landed row of those dates so that files
+recorded earlier are kept, then records the new files. Re-running a batch or
 restarting after a stop at any point rewrites the same partitions with the
 same rows, so nothing is duplicated or lost.
 """
@@ -29,15 +30,16 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
 def append_new_files(landed: DataFrame, bronze_path: str, manifest_path: str) -> int:
     """Append the unrecorded files of ``landed`` to bronze; returns the number of new files."""
     spark = landed.sparkSession
-    rows = landed.withColumn("batch", F.date_trunc("hour", F.col("landed_at")))
+    rows = landed.withColumns({"batch": F.date_trunc("hour", F.col("landed_at")),
+                               "landed_date": F.to_date(F.col("landed_at"))})
     new_files = rows.select("file_name", "batch").distinct().join(
         _manifest(spark, manifest_path), on="file_name", how="left_anti").checkpoint(eager=True)
     n_new = new_files.count()
     if n_new == 0:
         return 0
-    touched = new_files.select("batch").distinct()
-    (rows.join(touched, on="batch", how="left_semi").select(*BRONZE_BATCH_COLUMNS, "batch")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+    touched = new_files.select(F.to_date("batch").alias("landed_date")).distinct()
+    (rows.join(touched, on="landed_date", how="left_semi").select(*BRONZE_BATCH_COLUMNS, "landed_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_date")
      .parquet(bronze_path))
     new_files.write.mode("append").parquet(manifest_path)
     return n_new

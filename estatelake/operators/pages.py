@@ -40,15 +40,24 @@ _ARROW_FACTS = pa.schema([
 FIELDS = ["title", "price", "location", "area", "bedrooms", "bathrooms"]
 
 
+OUTPUT_CHUNK = 256  # pages per output batch, so parsed cards never pile up for a whole input batch
+
+
 def _extract_batches(batches):
     for batch in batches:
-        cols = batch.to_pydict()
+        ids, crawls, nos, sources, htmls = (batch.column(c) for c in ("page_id", "crawl_id", "page_no", "source",
+                                                                      "html"))
         rows = []
         for i in range(batch.num_rows):
-            facts = extract_page(cols["source"][i], cols["html"][i])
-            rows.append({"page_id": cols["page_id"][i], "crawl_id": cols["crawl_id"][i],
-                         "page_no": cols["page_no"][i], "source": cols["source"][i], **facts})
-        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_FACTS)
+            source = sources[i].as_py()
+            facts = extract_page(source, htmls[i].as_py())
+            rows.append({"page_id": ids[i].as_py(), "crawl_id": crawls[i].as_py(), "page_no": nos[i].as_py(),
+                         "source": source, **facts})
+            if len(rows) >= OUTPUT_CHUNK:
+                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_FACTS)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_FACTS)
 
 
 def fetched_pages(web_pages: DataFrame, source: str | None = None) -> DataFrame:

@@ -63,8 +63,8 @@ def extract_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     rows = ctx.replace(page_ops.all_listings(ctx.table("web_pages")), "extracted_listings")
     for layout in ("positional", "labelled", "textcards", "embedded"):
-        write_csv(rows.where(F.col("source") == layout), ctx.path(f"exports/pages/{layout}"), EXPORT_COLUMNS[2:] if False
-                  else EXPORT_COLUMNS, with_bom=layout in ("positional", "embedded"))
+        write_csv(rows.where(F.col("source") == layout), ctx.path(f"exports/pages/{layout}"), EXPORT_COLUMNS,
+                  with_bom=layout in ("positional", "embedded"))
     ctx.report(rows.groupBy("crawl_id").agg(F.count_distinct("page_id").alias("pages"),
                                             F.count(F.lit(1)).alias("cards")), "crawl_cards")
     return rows
@@ -99,8 +99,7 @@ def upsert_api_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     a rerun of the last merge leaves the table unchanged."""
     ctx = JobContext(spark, data_dir)
     records = api_ops.api_records(ctx.table("api_responses"), keep=["fetched_at", "page_no"])
-    flat = api_ops.flatten_records(records.withColumnRenamed("position", "position")).join(
-        records.select("response_id", "position", "fetched_at", "page_no"), on=["response_id", "position"])
+    flat = api_ops.flatten_records(records, keep=["fetched_at", "page_no"])
     versions = upsert_ops.versions(flat).withColumn("_week", F.date_trunc("week", "fetched_at"))
     versions = ctx.replace(versions, "api_versions")
     cut = versions.agg(F.percentile_approx(F.col("fetched_at").cast("long"), 0.5)).first()[0]

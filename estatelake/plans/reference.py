@@ -15,8 +15,26 @@ def _sql(name: str) -> str:
     return (_HERE / name).read_text()
 
 
-# Gold listings from the raw tables (see gold_listings.sql).
-GOLD_LISTINGS_SQL = _sql("gold_listings.sql")
+# Bronze rows as common table expressions, then silver and gold on top of them.
+BRONZE_CTES = _sql("bronze_listings.sql")
+GOLD_LISTINGS_SQL = BRONZE_CTES + _sql("silver_gold.sql")
+BRONZE_SQL = BRONZE_CTES + "SELECT source, title, price, location, area, bedrooms, bathrooms FROM bronze\n"
+
+
+def over_bronze(select: str) -> str:
+    """A query over the bronze rows, exposed to ``select`` as the relation ``b``."""
+    return f"WITH b AS (\n{BRONZE_SQL}\n)\n{select}"
+
+
+# Parsing rules shared by several reference queries (column text in, value out).
+PRICE_EXPR = "TRY_CAST(regexp_replace({c}, '[^0-9.]', '', 'g') AS DOUBLE)"
+AREA_FIRST_EXPR = "TRY_CAST(replace(regexp_extract({c}, '[0-9]+(,[0-9]{{3}})*(\\.[0-9]+)?', 0), ',', '') AS DOUBLE)"
+BEDROOMS_EXPR = ("CASE WHEN lower({c}) IN ('studio', 'office') THEN 1 WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
+                 "THEN TRY_CAST(trim({c}) AS INTEGER) END")
+BATHROOMS_EXPR = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+TOKEN_EXPR = ("lower(trim(CASE WHEN len(string_split(split_part({c}, chr(10) || '/' || chr(10), 1), ',')) >= 2 "
+              "THEN string_split(split_part({c}, chr(10) || '/' || chr(10), 1), ',')[-2] "
+              "ELSE string_split(split_part({c}, chr(10) || '/' || chr(10), 1), ',')[1] END))")
 
 
 def over_gold(select: str) -> str:
@@ -261,3 +279,101 @@ READ_LISTING_CSV_SQL = "SELECT source, " + ", ".join(
 READ_LISTING_WORKBOOKS_SQL = "SELECT " + ", ".join(
     _NULLIF.format(c=c) for c in ["title", "price", "location", "area", "bedrooms", "bathrooms"]) + \
     " FROM listing_rows WHERE source = 'textcards'"
+
+
+LAND_BRONZE_SQL = BRONZE_SQL
+
+DEDUPE_RAW_SQL = over_bronze("""
+SELECT title, price, location, area, bedrooms, bathrooms, count(*) AS copies FROM b
+GROUP BY title, price, location, area, bedrooms, bathrooms
+""")
+
+DEDUPE_FIRST_SQL = """
+SELECT * FROM listing_rows
+QUALIFY row_number() OVER (PARTITION BY source, title, price, location ORDER BY scraped_at, row_id) = 1
+"""
+
+PARSE_NUMBERS_SQL = f"""
+SELECT row_id, {PRICE_EXPR.format(c='price')} AS price, {PRICE_EXPR.format(c='area')} AS area,
+  {AREA_FIRST_EXPR.format(c='area')} AS area_first_number, {BEDROOMS_EXPR.format(c='bedrooms')} AS bedrooms,
+  {BATHROOMS_EXPR.format(c='bathrooms')} AS bathrooms
+FROM listing_rows
+"""
+
+CANONICAL_LOCATIONS_SQL = f"""
+SELECT location, contains(lower(location), 'ago') AS is_garbage, {TOKEN_EXPR.format(c='location')} AS city_token,
+  CASE WHEN contains(lower(location), 'ago') THEN 'UNKNOWN'
+       ELSE coalesce((SELECT canonical FROM location_aliases WHERE alias = {TOKEN_EXPR.format(c='d.location')}),
+                     array_to_string(list_transform(string_split({TOKEN_EXPR.format(c='location')}, ' '),
+                                     lambda w: upper(w[1]) || lower(w[2:])), ' ')) END AS canonical
+FROM (SELECT DISTINCT location FROM listing_rows WHERE location IS NOT NULL) d
+"""
+
+_REASON = f"""
+  CASE WHEN p IS NULL THEN 'price_missing' WHEN a IS NULL THEN 'area_missing' WHEN location IS NULL THEN 'location_missing'
+       WHEN bd IS NULL THEN 'bedrooms_missing' WHEN bt IS NULL THEN 'bathrooms_missing'
+       WHEN p <= 0 OR a <= 0 OR bd <= 0 OR bt <= 0 THEN 'not_positive'
+       WHEN p >= 9.2233720368547758e18 OR a >= 2147483648 THEN 'overflow' END"""
+_PARSED_BRONZE = f"""
+SELECT source, title, price, location, area, bedrooms, bathrooms, {PRICE_EXPR.format(c='price')} AS p,
+  {AREA_FIRST_EXPR.format(c='area')} AS a, {BEDROOMS_EXPR.format(c='bedrooms')} AS bd,
+  {BATHROOMS_EXPR.format(c='bathrooms')} AS bt FROM b"""
+
+LAYER_COUNTS_SQL = over_bronze(f"""
+SELECT source, count(*) AS bronze_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT title, price, location, area, bedrooms, bathrooms FROM b b2
+                         WHERE b2.source = r.source)) AS distinct_rows,
+  count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
+  count(*) FILTER (WHERE reason IS NULL AND contains(lower(location), 'ago')) AS unknown_location_rows
+FROM (SELECT *, {_REASON} AS reason FROM ({_PARSED_BRONZE})) r GROUP BY source
+""")
+
+REJECT_REPORT_SQL = over_bronze(f"""
+SELECT source, reason, count(*) AS rows
+FROM (SELECT *, {_REASON} AS reason FROM ({_PARSED_BRONZE})) WHERE reason IS NOT NULL GROUP BY source, reason
+""")
+
+_API_RECORDS = """
+resp AS (
+  SELECT DISTINCT ON (response_id) response_id, body, fetched_at, page_no FROM api_responses WHERE http_status = 200
+), ok AS (
+  SELECT * FROM resp
+  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.results') = 'ARRAY'
+), recs AS (
+  SELECT response_id, fetched_at, page_no, CAST(u.i AS INTEGER) AS position, u.r AS r
+  FROM ok, LATERAL (SELECT unnest(json_extract(body::JSON, '$.results[*]')) AS r,
+                           generate_subscripts(json_extract(body::JSON, '$.results[*]'), 1) AS i) u
+), flat AS (
+  SELECT response_id, position, fetched_at, page_no,
+    json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.title') AS title,
+    json_extract_string(r, '$.subtitle') AS subtitle, json_extract_string(r, '$.propertyType') AS property_type,
+    json_extract_string(r, '$.finishing') AS finishing, json_extract_string(r, '$.unitArea') AS area,
+    json_extract_string(r, '$.numberOfBedrooms') AS beds, json_extract_string(r, '$.numberOfBathrooms') AS baths,
+    json_extract_string(r, '$.hasOffer') AS has_offer, json_extract_string(r, '$.saleType') AS sale_type,
+    json_extract_string(r, '$.compound.name') AS compound, json_extract_string(r, '$.area.name') AS location,
+    json_extract_string(r, '$.developer.name') AS developer,
+    json_extract_string(r, '$.paymentPlan.minPrice') AS price,
+    json_extract_string(r, '$.paymentPlan.minDownPayment') AS down_payment,
+    json_extract_string(r, '$.paymentPlan.minInstallment') AS installment,
+    json_extract_string(r, '$.paymentPlan.numberOfInstallmentYears') AS payment_years,
+    json_extract_string(r, '$.paymentPlan.isCash') AS is_cash,
+    left(json_extract_string(r, '$.readyBy'), 10) AS ready_by,
+    json_extract_string(r, '$.hasMortgage') AS has_mortgage, json_extract_string(r, '$.selected') AS selected,
+    json_extract_string(r, '$.paymentPlan.downPaymentPercentage') AS down_payment_pct,
+    json_extract_string(r, '$.paymentPlan.frequency') AS payment_frequency
+  FROM recs
+)"""
+
+FLATTEN_API_SQL = f"""WITH {_API_RECORDS}
+SELECT response_id, position, id, title, subtitle, property_type, finishing, area, beds, baths, has_offer, sale_type,
+  compound, location, developer, price, down_payment, installment, payment_years, is_cash, ready_by, has_mortgage,
+  selected, down_payment_pct, payment_frequency FROM flat
+"""
+
+UPSERT_API_SQL = f"""WITH {_API_RECORDS}
+SELECT id, response_id, fetched_at, title, property_type, area, beds, baths, compound, location, developer, price,
+  down_payment, installment, payment_years, is_cash, ready_by, subtitle, finishing, has_offer, sale_type,
+  has_mortgage, selected, down_payment_pct, payment_frequency
+FROM flat WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC, position DESC) = 1
+"""

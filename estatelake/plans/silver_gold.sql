@@ -1,21 +1,6 @@
--- Reference SQL (DuckDB) for gold listings built from the raw tables:
--- bronze union, raw dedupe, parsing, validation, canonical location, property type, unit price.
--- Views: listing_rows, api_responses, location_aliases, type_terms.
-WITH resp AS (
-  SELECT DISTINCT ON (response_id) response_id, body FROM api_responses WHERE http_status = 200
-), ok AS (
-  SELECT body FROM resp
-  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.results') = 'ARRAY'
-), recs AS (
-  SELECT unnest(json_extract(body::JSON, '$.results[*]')) AS r FROM ok
-), bronze AS (
-  SELECT source, title, price, location, area, bedrooms, bathrooms FROM listing_rows
-  UNION ALL
-  SELECT 'api', json_extract_string(r, '$.title'), json_extract_string(r, '$.paymentPlan.minPrice'),
-         json_extract_string(r, '$.area.name'), json_extract_string(r, '$.unitArea'),
-         json_extract_string(r, '$.numberOfBedrooms'), json_extract_string(r, '$.numberOfBathrooms')
-  FROM recs
-), dist AS (
+-- Continuation of bronze_listings.sql: raw dedupe, parsing, validation, canonical location,
+-- property type and unit price. Views: location_aliases, type_terms.
+, dist AS (
   SELECT DISTINCT title, price, location, area, bedrooms, bathrooms FROM bronze
 ), parsed AS (
   SELECT title, location,

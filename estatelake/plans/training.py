@@ -37,9 +37,11 @@ def training_frame(ctx: JobContext) -> tuple[DataFrame, dict]:
 
 
 def prepare(ctx: JobContext) -> Prepared:
-    """Training frame, its split (stored as a table) and encoders fitted on train rows."""
-    frame, _ = training_frame(ctx)
-    split = ctx.replace(training.with_split(frame), "training_split")
+    """Training frame, its split (stored as a table, reused while inputs and code are
+    unchanged) and encoders fitted on train rows."""
+    from estatelake.plans.fingerprint import reuse_or_build
+
+    split = reuse_or_build(ctx, "training_split", lambda: training.with_split(training_frame(ctx)[0]))
     return Prepared(ctx, split, features.fit_encoders(split.where(F.col("split") == "train")))
 
 
