@@ -179,3 +179,8 @@ def silver_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = classified.where(F.col("reason").isNotNull()).select("source", *LISTING_FIELDS, "reason")
     quarantine = ctx.replace(rejects, "silver_quarantine")
     return quarantine.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def silver_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed by each silver step (raw repeats, then each rule) and rows accepted."""
+    return silver_ops.drop_report(bronze_frame(JobContext(spark, data_dir)))

@@ -65,11 +65,20 @@ def extract_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     for layout in ("positional", "labelled", "textcards", "embedded"):
         write_csv(rows.where(F.col("source") == layout), ctx.path(f"exports/pages/{layout}"), EXPORT_COLUMNS,
                   with_bom=layout in ("positional", "embedded"))
-    ctx.report(rows.groupBy("crawl_id").agg(F.count_distinct("page_id").alias("pages"),
-                                            F.count(F.lit(1)).alias("cards")), "crawl_cards")
+    ctx.report(_crawl_cards(rows), "crawl_cards")
     return rows
 
 
+def _crawl_cards(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("crawl_id", "source").agg(F.count_distinct("page_id").alias("pages"),
+                                                  F.count(F.lit(1)).alias("cards"))
+
+
+def crawl_card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that yielded cards and cards extracted, per crawl."""
+    return _crawl_cards(page_ops.all_listings(JobContext(spark, data_dir).table("web_pages")))
+
+
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write extracted rows as header CSV (fixed column order) and return them as read back."""
     ctx = JobContext(spark, data_dir)

@@ -377,3 +377,23 @@ SELECT id, response_id, fetched_at, title, property_type, area, beds, baths, com
 FROM flat WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC, position DESC) = 1
 """
+
+
+SILVER_DROP_COUNTS_SQL = over_bronze(f"""
+SELECT 'duplicate' AS step, (SELECT count(*) FROM b) - (SELECT count(*) FROM (SELECT DISTINCT title, price, location,
+        area, bedrooms, bathrooms FROM b)) AS rows
+UNION ALL
+SELECT coalesce(reason, 'accepted'), count(*) FROM (
+  SELECT *, {_REASON} AS reason FROM ({_PARSED_BRONZE.replace("FROM b", "FROM (SELECT DISTINCT 'x' AS source, title, price, location, area, bedrooms, bathrooms FROM b)")}))
+GROUP BY 1
+""")
+
+TRAINING_FILTER_COUNTS_SQL = over_training("""
+SELECT 'type' AS filter, (SELECT count(*) FROM g) - (SELECT count(*) FROM t1) AS rows_removed,
+       (SELECT count(*) FROM t1) AS rows_kept
+UNION ALL SELECT 'price_quantiles', (SELECT count(*) FROM t1) - (SELECT count(*) FROM t1, b WHERE price BETWEEN lo AND hi),
+       (SELECT count(*) FROM t1, b WHERE price BETWEEN lo AND hi)
+UNION ALL SELECT 'unit_price_floor', (SELECT count(*) FROM t1, b WHERE price BETWEEN lo AND hi) - (SELECT count(*) FROM t2),
+       (SELECT count(*) FROM t2)
+UNION ALL SELECT 'segment_outliers', (SELECT count(*) FROM t2) - (SELECT count(*) FROM t3), (SELECT count(*) FROM t3)
+""")

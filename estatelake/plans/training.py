@@ -47,24 +47,35 @@ def prepare(ctx: JobContext) -> Prepared:
 
 # ---------------------------------------------------------------- jobs
 
+def _filter_counts(ctx: JobContext, gold: DataFrame, counts: dict, final_rows: int) -> DataFrame:
+    start = training.prepared_for_quantiles(gold)
+    gold_rows, start_rows = gold.count(), start.count()
+    trimmed = training.trim_price(start, counts["q_lo"], counts["q_hi"]).count()
+    removed = [("type", gold_rows - start_rows, start_rows),
+               ("price_quantiles", start_rows - trimmed, trimmed),
+               ("unit_price_floor", trimmed - counts["floored_rows"], counts["floored_rows"]),
+               ("segment_outliers", counts["floored_rows"] - final_rows, final_rows)]
+    return ctx.spark.createDataFrame(removed, "filter string, rows_removed bigint, rows_kept bigint")
+
+
 def build_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter gold into the training frame; store it and the rows removed by each filter."""
     ctx = JobContext(spark, data_dir)
     gold = gold_frame(ctx)
-    start = training.prepared_for_quantiles(gold)
     frame, counts = training.build_training_frame(gold, ctx.compound_names())
     stored = ctx.replace(frame, "training_frame")
-    gold_rows = gold.count()
-    start_rows = start.count()
-    trimmed = training.trim_price(start, counts["q_lo"], counts["q_hi"]).count()
-    final_rows = stored.count()
-    removed = [("type", gold_rows - start_rows), ("price_quantiles", start_rows - trimmed),
-               ("unit_price_floor", trimmed - counts["floored_rows"]),
-               ("segment_outliers", counts["floored_rows"] - final_rows)]
-    ctx.report(spark.createDataFrame(removed, "filter string, rows_removed long"), "training_filters")
+    ctx.report(_filter_counts(ctx, gold, counts, stored.count()), "training_filters")
     return stored
 
 
+def training_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed and kept by each training-frame filter, in filter order."""
+    ctx = JobContext(spark, data_dir)
+    gold = gold_frame(ctx)
+    frame, counts = training.build_training_frame(gold, ctx.compound_names())
+    return _filter_counts(ctx, gold, counts, frame.count())
+
+
 def trim_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global 1% / 99% price bounds of the training input and how many rows they keep."""
     ctx = JobContext(spark, data_dir)
