@@ -132,6 +132,18 @@ def labelled_rows(facts: DataFrame) -> DataFrame:
         F.col("_f.bathrooms").alias("bathrooms"))
 
 
+# Tokens removed from labelled-card prices before reading the number (case as written).
+PRICE_TOKENS = [",", "EGP", "From"]
+
+
+def strip_price_tokens(price: Column) -> Column:
+    """Price text without commas, 'EGP' and 'From', white space trimmed, read as a number;
+    anything else (``EGP 1.5M``, NULL) gives NULL."""
+    stripped = F.regexp_replace(F.regexp_replace(price, "|".join(PRICE_TOKENS), ""), r"(?U)^\s+|\s+$", "")
+    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return F.when(stripped.rlike(number), stripped.try_cast("double"))
+
+
 def card_lines(facts: DataFrame) -> DataFrame:
     """Text-card elements (article, and li wrapping one) with at least three lines."""
     cards = _cards(facts.where(F.col("source") == "textcards"))

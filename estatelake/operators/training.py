@@ -86,10 +86,11 @@ def prepared_for_quantiles(gold: DataFrame) -> DataFrame:
 def build_training_frame(gold: DataFrame, compound_names: list[tuple[int, str]]) -> tuple[DataFrame, dict]:
     """The training frame and the number of rows each filter removed.
 
-    The frame after the two global filters is checkpointed (reliable, shared
-    folder) because both the segment bounds and the final filter read it.
+    The input of the price trim and the frame after the two global filters are
+    checkpointed (reliable, shared folder) because each is read by a quantile
+    pass and by the filter that follows it.
     """
-    start = prepared_for_quantiles(gold)
+    start = prepared_for_quantiles(gold).checkpoint(eager=True)
     q_lo, q_hi = price_bounds(start)
     trimmed = trim_price(start, q_lo, q_hi)
     floored = floor_unit_price(trimmed).checkpoint(eager=True)

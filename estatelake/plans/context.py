@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.titles import load_vocabulary
-from estatelake.session import table_root
+from estatelake.session import shared_dir, table_root
 from estatelake.sources.tables import read_layer, read_table, write_layer
 
 
@@ -21,6 +21,7 @@ class JobContext:
     _vocab: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        shared_dir(self.spark)  # makes sure reliable checkpoints have a shared folder
         if not self.root:
             self.root = table_root(self.spark, self.data_dir)
 

@@ -35,7 +35,7 @@ def append_bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_views(ctx: JobContext) -> dict[str, DataFrame]:
     """The five gold tables under the names generated SQL uses."""
-    silver = refresh_silver(bronze_frame(ctx), ctx.aliases())
+    silver = refresh_silver(bronze_frame(ctx), ctx.aliases()).checkpoint(eager=True)
     gold = gold_ops.gold_listings(silver, ctx.type_terms())
     return {
         "gold_df": gold,

@@ -3,7 +3,7 @@ views over them (raw repeats, parsed numbers, canonical locations, rejects)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.locations import city_token, is_garbage_location, with_canonical_location
@@ -53,6 +53,12 @@ def gold_frame(ctx: JobContext) -> DataFrame:
     return gold_ops.gold_listings(silver, ctx.type_terms())
 
 
+def gold_snapshot(ctx: JobContext) -> DataFrame:
+    """Gold rows materialised once (reliable checkpoint in the shared folder) for jobs
+    that read gold in several branches, so the raw-to-gold plan is not recomputed per branch."""
+    return gold_frame(ctx).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- jobs
 
 def land_bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:

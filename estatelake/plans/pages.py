@@ -37,9 +37,8 @@ def fill_labelled_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_price_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled-card price text without commas, 'EGP' and 'From', read as a number."""
     cards = page_ops.labelled_rows(_facts(spark, data_dir, "labelled"))
-    stripped = F.trim(F.regexp_replace(F.col("price"), r",|EGP|From", ""))
-    number = F.when(stripped.rlike(r"^[0-9]+(\.[0-9]+)?$|^\.[0-9]+$|^[0-9]+\.$"), stripped.try_cast("double"))
-    return cards.select("page_id", "position", F.col("price").alias("price_text"), number.alias("price"))
+    return cards.select("page_id", "position", F.col("price").alias("price_text"),
+                        page_ops.strip_price_tokens(F.col("price")).alias("price"))
 
 
 def extract_card_lines(spark: SparkSession, data_dir: str) -> DataFrame:

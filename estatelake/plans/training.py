@@ -11,10 +11,9 @@ from estatelake.functions.numeric import mean_round_2
 from estatelake.functions.titles import UNKNOWN_COMPOUND, extract_compound, flag_ready
 from estatelake.operators import encoders_doc, features, training
 from estatelake.operators.quantiles import exact_quantiles
-from estatelake.plans.context import JobContext
-from estatelake.plans.layers import gold_frame
 from estatelake.operators.silver import refresh_silver
-from estatelake.plans.layers import bronze_frame
+from estatelake.plans.context import JobContext
+from estatelake.plans.layers import bronze_frame, gold_frame
 
 
 @dataclass
@@ -79,7 +78,7 @@ def training_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global 1% / 99% price bounds of the training input and how many rows they keep."""
     ctx = JobContext(spark, data_dir)
-    start = training.prepared_for_quantiles(gold_frame(ctx))
+    start = training.prepared_for_quantiles(gold_frame(ctx)).checkpoint(eager=True)
     q_lo, q_hi = training.price_bounds(start)
     inside = F.col("price").between(F.lit(q_lo), F.lit(q_hi)) if q_lo is not None else F.lit(False)
     return start.agg(
@@ -90,7 +89,7 @@ def trim_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (location, type): deciles of log price, the outlier bounds and rows outside them."""
     ctx = JobContext(spark, data_dir)
-    start = training.prepared_for_quantiles(gold_frame(ctx))
+    start = training.prepared_for_quantiles(gold_frame(ctx)).checkpoint(eager=True)
     q_lo, q_hi = training.price_bounds(start)
     floored = training.floor_unit_price(training.trim_price(start, q_lo, q_hi)).checkpoint(eager=True)
     bounds = training.segment_bounds(floored)

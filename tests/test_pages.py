@@ -86,3 +86,12 @@ def test_embedded_listings_skip_empty_property(spark):
     assert (got[1]["price"], got[1]["area"], got[1]["bedrooms"], got[1]["bathrooms"]) == ("32043000", "384.5", "5",
                                                                                           None)
     assert (got[4]["title"], got[4]["price"], got[4]["location"]) == ("B", None, None)
+
+
+def test_strip_price_tokens(spark):
+    from pyspark.sql import functions as F
+
+    vals = ["From 3,100,000 EGP", "EGP 1.5M", None, "EGP 4,500,000", " 12 ", "N/A", "from 5"]
+    df = spark.createDataFrame([(v,) for v in vals], "p string")
+    got = [r[0] for r in df.select(pages.strip_price_tokens(F.col("p"))).collect()]
+    assert got == [3100000.0, None, None, 4500000.0, 12.0, None, None]

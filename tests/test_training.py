@@ -88,3 +88,26 @@ def test_correlations_handle_constant_feature(spark):
         df = df.withColumn(f, F.col("label") * 2 if f == "area" else F.col("c"))
     got = {r["feature"]: r["correlation"] for r in features.feature_correlations(df).collect()}
     assert got["area"] == 1.0 and got["bedrooms"] is None
+
+
+def test_encoder_document_round_trip(spark, tmp_path):
+    from estatelake.operators import encoders_doc
+
+    rows, df = _frame(spark)
+    enc = features.fit_encoders(training.with_split(df).where(F.col("split") == "train"))
+    doc = encoders_doc.encoder_document(enc)
+    path = str(tmp_path / "doc")
+    encoders_doc.save_document(doc, path)
+    again = encoders_doc.load_document(spark, path)
+    assert doc.first().asDict() == again.first().asDict()
+    d = again.first()
+    assert d["compound_choices"][0] == "unknown" and d["compound_choices"][1:] == sorted(d["compound_choices"][1:])
+    assert d["location_choices"] == sorted(d["location_choices"]) and d["type_choices"] == d["le_classes"]
+    rebuilt = encoders_doc.encoders_from_document(again)
+    req = df.limit(50)
+    a = features.apply_encoders(req, enc).select(*features.feature_columns()).collect()
+    b = features.apply_encoders(req, rebuilt).select(*features.feature_columns()).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    lists = encoders_doc.choice_lists(again).collect()
+    compounds = [r["value"] for r in sorted((r for r in lists if r["kind"] == "compound"), key=lambda r: r["position"])]
+    assert compounds == d["compound_choices"]
