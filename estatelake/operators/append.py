@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.functions.timeparts import utc_date, utc_hour
 from estatelake.sources.tables import LISTING_FIELDS
 
 BRONZE_BATCH_COLUMNS = ["file_name", "line_no", "source", "landed_at", *LISTING_FIELDS]
@@ -30,14 +31,13 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
 def append_new_files(landed: DataFrame, bronze_path: str, manifest_path: str) -> int:
     """Append the unrecorded files of ``landed`` to bronze; returns the number of new files."""
     spark = landed.sparkSession
-    rows = landed.withColumns({"batch": F.date_trunc("hour", F.col("landed_at")),
-                               "landed_date": F.to_date(F.col("landed_at"))})
+    rows = landed.withColumns({"batch": utc_hour(F.col("landed_at")), "landed_date": utc_date(F.col("landed_at"))})
     new_files = rows.select("file_name", "batch").distinct().join(
         _manifest(spark, manifest_path), on="file_name", how="left_anti").checkpoint(eager=True)
     n_new = new_files.count()
     if n_new == 0:
         return 0
-    touched = new_files.select(F.to_date("batch").alias("landed_date")).distinct()
+    touched = new_files.select(utc_date(F.col("batch")).alias("landed_date")).distinct()
     (rows.join(touched, on="landed_date", how="left_semi").select(*BRONZE_BATCH_COLUMNS, "landed_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_date")
      .parquet(bronze_path))

@@ -108,7 +108,7 @@ def upsert_api_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     records = api_ops.api_records(ctx.table("api_responses"), keep=["fetched_at", "page_no"])
     flat = api_ops.flatten_records(records, keep=["fetched_at", "page_no"])
-    versions = upsert_ops.versions(flat).withColumn("_week", F.date_trunc("week", "fetched_at"))
+    versions = upsert_ops.versions(flat)
     versions = ctx.replace(versions, "api_versions")
     cut = versions.agg(F.percentile_approx(F.col("fetched_at").cast("long"), 0.5)).first()[0]
     early = versions.where(F.col("fetched_at").cast("long") <= cut)

@@ -51,3 +51,19 @@ def test_canonical_location(spark):
     got = {r["i"]: r["location"] for r in with_canonical_location(df, "loc", aliases).collect()}
     assert got == {0: "New Cairo", 1: "Central Cairo", 2: "6th of October City", 3: "North Coast-sahel",
                    4: "UNKNOWN", 5: "التجمع الخامس", 6: None}
+
+
+def test_utc_parts_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from estatelake.functions.timeparts import utc_date, utc_hour
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT TIMESTAMP '2026-01-01 23:30:00 UTC' AS ts")
+        r = df.select(utc_date(F.col("ts")).alias("d"), F.unix_seconds(utc_hour(F.col("ts"))).alias("h")).first()
+        assert r["d"] == dt.date(2026, 1, 1)
+        assert r["h"] == int(dt.datetime(2026, 1, 1, 23, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
