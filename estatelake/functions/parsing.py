@@ -51,9 +51,3 @@ def parse_bedrooms(c: Column | str) -> Column:
 def parse_bathrooms(c: Column | str) -> Column:
     """Trimmed integer or NULL (``7+`` and ``3.0`` are NULL)."""
     return F.trim(_col(c)).try_cast("int")
-
-
-def json_number(c: Column | str, to: str = "double") -> Column:
-    """A JSON value that may be a number or numeric text, as ``to`` (NULL if neither)."""
-    c = _col(c)
-    return F.trim(c).try_cast(to)

@@ -28,13 +28,3 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a layer table written by :func:`write_layer`."""
     return spark.read.format(fmt).load(path)
-
-
-def replace_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the table at ``path`` and return a scan of what was written.
-
-    Reading back cuts the lineage: later stages start from stored rows, which
-    also makes them survive lost executors without recomputing upstream work.
-    """
-    write_layer(df, path, partition_by)
-    return read_layer(df.sparkSession, path)
