@@ -83,14 +83,25 @@ def refresh_silver(bronze: DataFrame, aliases: DataFrame, area_rule: str = "firs
     return to_silver(classify_rows(distinct, area_rule), aliases)
 
 
-def drop_report(bronze: DataFrame, area_rule: str = "first_number") -> DataFrame:
-    """Rows removed by each silver step: raw repeats first, then each rule in order.
-
-    Returns (step, rows); ``accepted`` counts the rows that reach silver.
-    """
+def classify_distinct(bronze: DataFrame, area_rule: str = "first_number") -> DataFrame:
+    """One row per distinct six-field combination with its number of bronze ``copies``,
+    parsed numbers and ``reason``: a single shuffle serves both the silver table and
+    the drop report."""
     grouped = bronze.groupBy(*LISTING_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    classified = classify_rows(grouped, area_rule).select("reason", "copies")
+    return classify_rows(grouped, area_rule)
+
+
+def drop_report_from(classified: DataFrame) -> DataFrame:
+    """(step, rows) from :func:`classify_distinct` output: raw repeats, each rule, accepted."""
     by_reason = classified.groupBy(F.coalesce("reason", F.lit("accepted")).alias("step")).agg(
         F.count(F.lit(1)).alias("rows"))
     repeats = classified.agg(F.lit("duplicate").alias("step"), F.sum(F.col("copies") - 1).alias("rows"))
     return repeats.unionByName(by_reason)
+
+
+def drop_report(bronze: DataFrame, area_rule: str = "first_number") -> DataFrame:
+    """Rows removed by each silver step: raw repeats first, then each rule in order.
+
+    Returns (step, rows); ``accepted`` counts the rows that reach silver.
+    """
+    return drop_report_from(classify_distinct(bronze, area_rule))

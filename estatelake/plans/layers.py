@@ -36,10 +36,15 @@ def build_bronze(ctx: JobContext) -> DataFrame:
 
 
 def build_silver(ctx: JobContext, bronze: DataFrame | None = None) -> DataFrame:
-    """Replace the silver table (from a fresh bronze) and record rows dropped per rule."""
+    """Replace the silver table (from a fresh bronze) and record rows dropped per rule.
+
+    The distinct combinations are classified once and materialised (reliable
+    checkpoint); the silver table and the drop report both read them.
+    """
     bronze = bronze if bronze is not None else build_bronze(ctx)
-    ctx.report(silver_ops.drop_report(bronze), "silver_drops")
-    return ctx.replace(silver_ops.refresh_silver(bronze, ctx.aliases()), "silver_listings")
+    classified = silver_ops.classify_distinct(bronze).checkpoint(eager=True)
+    ctx.report(silver_ops.drop_report_from(classified), "silver_drops")
+    return ctx.replace(silver_ops.to_silver(classified, ctx.aliases()), "silver_listings")
 
 
 def build_gold(ctx: JobContext, silver: DataFrame | None = None) -> DataFrame:
