@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from estatelake.llm.words import text_bytes
 from estatelake.session import shared_dir, ship_code
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 PACKED = "_part int, _block int, step int, keys binary, facts binary"
 ANSWERS = "_block int, _part int, step int, answer binary"
