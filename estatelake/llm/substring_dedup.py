@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         text = cut(block.data, block.offsets, words, gone)
         removed = np.bincount(words.row[gone], minlength=words.n_rows)
         table = block.table.drop_columns(["_block", "text"])
-        table = table.append_column("text", pc.if_else(block.table["text"].is_valid(), pa.chunked_array([text]), None))
+        table = table.append_column("text", pc.if_else(block.table["text"].is_valid().combine_chunks(), text, None))
         return table.append_column("n_words", pa.array(words.counts())).append_column("n_removed", pa.array(removed))
 
     row = blocks.frame.schema["row"]
