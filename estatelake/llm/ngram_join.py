@@ -5,16 +5,20 @@ If two sets reach the wanted Jaccard similarity, they share one of their rarest
 and size behave alike in that search, so they form one group; groups that share a prefix shingle and fit in size are
 paired, expanded to their members, and the members' whole sets compared.
 
-Groups of many similar documents would make pairs without end. So every document is first compared with one leader
-per shared shingle. What that links is one component already, and only documents of different components are paired
-after it. No link between components is lost.
+Many similar documents would make pairs without end. So every document is first compared with one leader per shared
+shingle. What that links is one component already, and only members of different components are paired after it. A
+sketch of each set, the parity of its shingles in 2,048 cells, then rules out pairs in the join itself: two sets differ
+in at least as many shingles as their sketches do in cells. No link between components is lost.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm import blocks as B
@@ -25,7 +29,8 @@ from estatelake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-SETS = "id bigint, size bigint, print binary, prefix array<bigint>, shingles array<bigint>"
+SKETCH_LONGS = 32
+SETS = "id bigint, size bigint, print binary, prefix array<bigint>, shingles array<bigint>, sketch array<bigint>"
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +56,12 @@ def needed_share(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """Cells that hold an odd number of shingles, as bits."""
+    odd = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def document_sets(docs: DataFrame, id_column: str, text_column: str, length: int, percent: int,
                   block_bytes: int) -> DataFrame:
     """Per document the size and digest of its shingle set, and for those that may be similar to another document:
@@ -65,7 +76,7 @@ def document_sets(docs: DataFrame, id_column: str, text_column: str, length: int
         keys, ends = shingle_sets(split_words(block.data, block.offsets, fold_case=True), length)
         held = B.replies(keys, known, 0, bits)
         sizes = np.diff(ends)
-        prints, prefixes, shared = [], [], []
+        prints, prefixes, shared, sketches = [], [], [], []
         for a, b in zip(ends[:-1], ends[1:]):
             own, by = keys[a:b], held[a:b]
             prints.append(own.sum().tobytes() + mixed(own ^ np.uint64(0x5DEECE66D)).sum().tobytes())
@@ -73,13 +84,16 @@ def document_sets(docs: DataFrame, id_column: str, text_column: str, length: int
             if not len(own) or len(common) < needed_share(b - a, percent):
                 prefixes.append(None)
                 shared.append(None)
+                sketches.append(None)
                 continue
             first = np.lexsort((own, by))[: b - a - needed_share(b - a, percent) + 1]
             prefixes.append(np.sort(own[first[by[first] > 1]]).view(np.int64))
             shared.append(common.view(np.int64))
+            sketches.append(parities(own))
         return pa.table({"id": block.table["id"], "size": pa.array(sizes, pa.int64()),
                          "print": pa.array(prints, pa.binary()), "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                         "shingles": pa.array(shared, pa.list_(pa.int64()))})
+                         "shingles": pa.array(shared, pa.list_(pa.int64())),
+                         "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
     return B.finish(blocks, B.ask(blocks, None, question, 0, "sum", bits), described, SETS)
 
@@ -92,6 +106,15 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.col("set_a.size") + F.col("set_b.size") - both)).select("a", "b")
 
 
+def may_link(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets of different components can be similar, by their sizes and sketches.
+
+    ``x`` is outside the shingle's main component; pairs of two such sets come in one order only."""
+    cells = reduce(add, (F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(SKETCH_LONGS)))
+    return ((x["label"] != y["label"]) & (y["main"] | (x["label"] < y["label"])) & (100 * F.least(x["size"], y["size"]) >= percent * F.greatest(x["size"], y["size"]))
+            & ((100 + percent) * cells <= (100 - percent) * (x["size"] + y["size"])))
+
+
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = SHINGLE_WORDS,
                    percent: int = SIMILAR_PERCENT, block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``.
@@ -106,9 +129,9 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     all_sets = scratch.keep(document_sets(docs, id_column, text_column, length, percent, block_bytes))
     likely = all_sets.where(F.col("prefix").isNotNull())
     sets = scratch.keep(likely.groupBy("print").agg(F.min("size").alias("size"), F.first("prefix").alias("prefix"),
-                                                    F.first("shingles").alias("shingles"))
+                                                    F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch"))
                         .withColumn("group", F.xxhash64("size", "prefix")))
-    members = sets.select("print", "group", "size")
+    members = sets.select("print", "group", "size", "sketch")
     groups = sets.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.min("print").alias("head"))
     entries = scratch.keep(groups.select("group", "size", "head", F.explode("prefix").alias("shingle")))
 
@@ -120,17 +143,15 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     of_member = members.join(labels.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "label", F.coalesce("label", "print"))
-    mixed_groups = scratch.keep(of_member.groupBy("group", "size", "label").agg(F.count("*").alias("n")))
-    found = entries.select("group", "shingle").join(mixed_groups, "group")
-    torn = found.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("shingle")
-    found = found.join(torn, "shingle")
-    left = found.select("shingle", F.struct("group", "label").alias("g"), F.col("size").alias("s"))
-    right = found.select("shingle", F.struct("group", "label").alias("h"), F.col("size").alias("t"))
-    fits = (F.col("g.label") < F.col("h.label")) & (100 * F.least("s", "t") >= percent * F.greatest("s", "t"))
-    group_pairs = left.join(right, "shingle").where(fits).select("g", "h").distinct()
-    named = of_member.select(F.struct("group", "label").alias("g"), F.col("print").alias("a"))
-    pairs = group_pairs.join(named, "g").join(named.select(F.col("g").alias("h"), F.col("a").alias("b")), "h")
-    more = scratch.keep(similar(pairs.select("a", "b"), sets, percent))
+    found = entries.select("group", "shingle").join(of_member, "group")
+    torn = found.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y"),
+                                        F.min_by("label", "print").alias("main")).where("x != y")
+    found = scratch.keep(found.join(torn.select("shingle", "main"), "shingle").select(
+        "shingle", F.struct("print", "label", "size", "sketch", (F.col("label") == F.col("main")).alias("main")).alias("x")))
+    outside = found.where("not x.main")
+    pairs = outside.join(found.withColumnRenamed("x", "y"), "shingle").where(may_link(F.col("x"), F.col("y"), percent))
+    pairs = pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct()
+    more = scratch.keep(similar(pairs, sets, percent))
     if not more.isEmpty():
         labels = components(links.union(more), scratch)
 
@@ -145,6 +166,17 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return result
 
 
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each linked group the document of the smallest id stays.
+
+    Documents without words are linked with nothing and stay, and so do rows without an id, which nothing tells apart.
+    Rows that share the smallest id of their group stay together.
+    """
+    linked = link_documents(docs, id_column, text_column, **options)
+    gone = linked.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
+    return docs.join(gone, id_column, "left_anti").select(*docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the size of its shingle set and the smallest document it is linked with."""
     return link_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
