@@ -102,11 +102,13 @@ def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: in
 
 
 def ask(blocks: Blocks, answers: DataFrame | None, question: Callable[[Block, dict], Question], step: int, how: str,
-        bits: int = 64) -> DataFrame:
+        bits: int = 64, value: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Combine the facts about each key over all blocks; see ``replies`` for reading the result.
 
     ``how``: ``sum`` gives each key's total, ``repeated`` whether the total is over one, ``first`` whether the
-    smallest fact is the block's own. With fewer ``bits`` different keys may be taken as one, never equal ones as two.
+    smallest fact is the block's own; ``census`` is ``sum`` with numbers on all keys for ``summary``. With fewer
+    ``bits`` different keys may be taken as one, never equal ones as two. ``value`` turns the distinct keys of a part
+    and their totals into what is told instead of the totals; keys that are equal in their first 32 bits meet there.
     """
     count = blocks.count
     low = how == "first"
@@ -117,26 +119,28 @@ def ask(blocks: Blocks, answers: DataFrame | None, question: Callable[[Block, di
         if how == "repeated":
             facts = np.minimum(facts, np.uint64(2))
         part = ((keys >> np.uint64(bits - 32)) * np.uint64(count)) >> np.uint64(32)
-        edges = np.flatnonzero(np.diff(part, prepend=np.uint64(count + 1)))
-        ends = [*edges[1:], len(keys)]
-        mine = block.table["_block"][0].as_py() if block.table.num_rows else 0
-        rows = [(int(part[a]), mine, step, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(facts[a:b]))
-                for a, b in zip(edges, ends)]
+        to = np.arange(count, dtype=np.uint64) if how == "census" else np.unique(part)
+        mine = block.table["_block"][0].as_py()
+        rows = [(int(p), mine, step, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(facts[a:b]))
+                for p, a, b in zip(to, np.searchsorted(part, to), np.searchsorted(part, to, "right"))]
         return as_table(rows, [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()], PACKED)
 
     def combined(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in table["keys"].to_pylist()]
         ends = np.cumsum([len(x) for x in keys])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         facts = np.concatenate([unpack(x) for x in table["facts"].to_pylist()])
         if low:
-            least = np.full(place.max() + 1, np.uint64(2**64 - 1))
+            least = np.full(len(distinct), np.uint64(2**64 - 1))
             np.minimum.at(least, place, facts)
             reply = least[place] == facts
         else:
-            reply = np.bincount(place, facts.astype(np.float64)).astype(np.uint64)[place]
-            reply = reply > 1 if how == "repeated" else reply
+            totals = np.bincount(place, facts.astype(np.float64), len(distinct)).astype(np.uint64)
+            reply = (value(distinct, totals) if value else totals > 1 if how == "repeated" else totals)[place]
         blobs = [pack(x) for x in np.split(reply.astype(np.uint64), ends[:-1])]
+        if how == "census":
+            about = np.array([np.count_nonzero(totals), totals.sum()], "<u8").tobytes()
+            blobs = [about + x for x in blobs]
         return pa.table({"_block": table["_block"], "_part": table["_part"], "step": table["step"],
                          "answer": pa.array(blobs, pa.binary())})
 
@@ -163,7 +167,20 @@ def replies(keys: np.ndarray, known: dict, step: int, bits: int = 64) -> np.ndar
     if not len(keys):
         return np.zeros(0, np.uint64)
     _, place = np.unique(keys >> np.uint64(64 - bits), return_inverse=True)
-    return np.concatenate([unpack(x) for x in known[step]])[place]
+    return told(known, step)[place]
+
+
+def told(known: dict, step: int) -> np.ndarray:
+    """The answers of a step in the order of the block's distinct keys."""
+    return np.concatenate([unpack(x) for x in known[step]])
+
+
+def summary(known: dict, step: int) -> tuple[int, int]:
+    """Of a ``census``: how many different keys have a total above 0, and the sum of all totals. Ends the census:
+    after it, the step's answers are read like those of ``sum``."""
+    heads = [np.frombuffer(x, "<u8", 2) for x in known[step]]
+    known[step] = [x[16:] for x in known[step]]
+    return sum(int(h[0]) for h in heads), sum(int(h[1]) for h in heads)
 
 
 def as_table(rows: list[tuple], kinds: list, schema: str) -> pa.Table:
