@@ -152,8 +152,10 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = outside.join(found.withColumnRenamed("x", "y"), "shingle").where(may_link(F.col("x"), F.col("y"), percent))
     pairs = pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct()
     more = scratch.keep(similar(pairs, sets, percent))
-    if not more.isEmpty():
-        labels = components(links.union(more), scratch)
+    named = of_member.select("print", "label")
+    joins = more.join(named.toDF("a", "x"), "a").join(named.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    joined = components(joins.distinct(), scratch).toDF("label", "least_label")
+    labels = named.join(joined, "label", "left").select(F.col("print").alias("node"), F.coalesce("least_label", "label").alias("label"))
 
     known = all_sets.select("id", "size", "print").join(labels.withColumnRenamed("node", "print"), "print", "left")
     known = known.withColumn("label", F.when(F.col("size") > 0, F.coalesce("label", "print")))
