@@ -3,7 +3,7 @@ from tests.llm.helpers import docs
 
 
 def test_every_sentence_has_a_sign_and_a_rule():
-    assert all(SIGNS.search(s) or "CC BY" in s for s in SENTENCES.values())
+    assert all(SIGNS.search(s) for s in SENTENCES.values())
     assert {n for _, names in RULES for n in names} == set(SENTENCES)
 
 
