@@ -131,7 +131,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = scratch.keep(likely.groupBy("print").agg(F.min("size").alias("size"), F.first("prefix").alias("prefix"),
                                                     F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch"))
                         .withColumn("group", F.xxhash64("size", "prefix")))
-    members = sets.select("print", "group", "size", "sketch")
+    members = sets.select("print", "group", "size", "sketch", "prefix")
     groups = sets.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.min("print").alias("head"))
     entries = scratch.keep(groups.select("group", "size", "head", F.explode("prefix").alias("shingle")))
 
@@ -147,9 +147,11 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     torn = found.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y"),
                                         F.min_by("label", "print").alias("main")).where("x != y")
     found = scratch.keep(found.join(torn.select("shingle", "main"), "shingle").select(
-        "shingle", F.struct("print", "label", "size", "sketch", (F.col("label") == F.col("main")).alias("main")).alias("x")))
+        "shingle", F.struct("print", "label", "size", "sketch", "prefix", (F.col("label") == F.col("main")).alias("main")).alias("x")))
     outside = found.where("not x.main")
-    pairs = outside.join(found.withColumnRenamed("x", "y"), "shingle").where(may_link(F.col("x"), F.col("y"), percent))
+    pairs = outside.join(found.withColumnRenamed("x", "y"), "shingle").where(
+        may_link(F.col("x"), F.col("y"), percent)
+        & (F.col("shingle") == F.array_min(F.array_intersect("x.prefix", "y.prefix"))))  # a pair comes once only
     pairs = pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct()
     more = scratch.keep(similar(pairs, sets, percent))
     named = of_member.select("print", "label")
