@@ -89,37 +89,30 @@ class _Builder(HTMLParser):
 
 def parse(html: str) -> Node:
     b = _Builder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:  # malformed markup: keep what was built so far
-        pass
+    b.feed(html)
+    b.close()
     return b.root
 
 
 def text_lines(node: Node) -> list[str]:
     """Visible text lines: tags removed, entities decoded, script/style ignored,
     br and block elements as line breaks, lines trimmed, empty lines dropped."""
-    parts: list[str] = []
-
-    def walk(n: Node) -> None:
-        for c in n.children:
-            if isinstance(c, str):
-                parts.append(c)
-            elif c.tag in HIDDEN:
-                continue
-            elif c.tag == "br":
-                parts.append("\n")
-            elif c.tag in BLOCK:
-                parts.append("\n")
-                walk(c)
-                parts.append("\n")
-            else:
-                walk(c)
-
     if node.tag in HIDDEN:
         return []
-    walk(node)
+    parts: list[str] = []
+    ahead: list[Node | str] = node.children[::-1]
+    while ahead:
+        c = ahead.pop()
+        if isinstance(c, str):
+            parts.append(c)
+        elif c.tag == "br":
+            parts.append("\n")
+        elif c.tag in BLOCK:
+            parts.append("\n")
+            ahead.append("\n")
+            ahead.extend(reversed(c.children))
+        elif c.tag not in HIDDEN:
+            ahead.extend(reversed(c.children))
     return [s for s in (line.strip() for line in "".join(parts).split("\n")) if s]
 
 

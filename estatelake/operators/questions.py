@@ -9,7 +9,6 @@ deliveries.
 
 from __future__ import annotations
 
-import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from estatelake.functions.titles import MAX_VOCABULARY
 
 # ASCII punctuation removed before comparing a question with the greetings.
-PUNCTUATION = string.punctuation
 
 
 def _lexicon(terms: DataFrame, kind: str) -> list[tuple[str, str | None]]:
@@ -49,7 +47,7 @@ def location_tags(query: Column, lexicon: list[tuple[str, str | None]]) -> Colum
 
 def greeting_text(query: Column) -> Column:
     """Lower-cased text without punctuation and surrounding white space."""
-    no_punct = F.translate(F.lower(query), PUNCTUATION, "")
+    no_punct = F.regexp_replace(F.lower(query), r"[\p{P}\p{S}]", "")
     return F.regexp_replace(no_punct, r"(?U)^\s+|\s+$", "")
 
 

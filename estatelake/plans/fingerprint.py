@@ -1,15 +1,15 @@
-"""Identity of a stored result: the input files it was built from, their row counts
-(Parquet counts come from file footers, so no data is scanned), the code that built
-it and any parameters. A stored result is reused only when all of these match."""
+"""Identity of a stored result: the contents of the tables it was built from, the code that
+built it and any parameters. A stored result is reused only when all of these match."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 from functools import lru_cache
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estatelake.plans.context import JobContext
 
@@ -18,20 +18,26 @@ TRAINING_INPUTS = ["listing_rows", "api_responses", "location_aliases", "type_te
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    root = Path(__file__).resolve().parent.parent
+    """Digest of the package's sources, also when it is imported from a zip."""
     h = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.read_bytes())
-    for path in sorted(root.rglob("*.sql")):
-        h.update(path.read_bytes())
+    folders = [files("estatelake")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith((".py", ".sql")):
+                h.update(entry.read_bytes())
     return h.hexdigest()[:16]
 
 
+def contents(df: DataFrame) -> list[str]:
+    """Row count and a sum of row hashes: equal for equal rows in any order and any files."""
+    row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return [str(row[0]), str(row[1])]
+
+
 def fingerprint(ctx: JobContext, inputs: list[str], params: dict) -> str:
-    parts = []
-    for name in inputs:
-        df = ctx.table(name)
-        parts.append([name, sorted(df.inputFiles()), df.count()])
+    parts = [[name, *contents(ctx.table(name))] for name in inputs]
     return json.dumps({"inputs": parts, "code": code_version(), "params": params}, sort_keys=True)
 
 
