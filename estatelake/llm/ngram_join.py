@@ -143,10 +143,11 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     of_member = members.join(labels.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "label", F.coalesce("label", "print"))
-    found = entries.select("group", "shingle").join(of_member, "group")
+    found = entries.select("group", "shingle").join(of_member.select("group", "print", "label"), "group")
     torn = found.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y"),
                                         F.min_by("label", "print").alias("main")).where("x != y")
-    found = scratch.keep(found.join(torn.select("shingle", "main"), "shingle").select(
+    found = found.select("shingle", "print").join(torn.select("shingle", "main"), "shingle").join(of_member, "print")
+    found = scratch.keep(found.select(
         "shingle", F.struct("print", "label", "size", "sketch", "prefix", (F.col("label") == F.col("main")).alias("main")).alias("x")))
     outside = found.where("not x.main")
     pairs = outside.join(found.withColumnRenamed("x", "y"), "shingle").where(
