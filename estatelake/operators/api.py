@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.json_text import read_object
+
 _NAMED = "struct<id: string, name: string>"
 RECORD_SCHEMA = (
     "struct<id: string, title: string, subtitle: string, propertyType: string, finishing: string, "
@@ -42,16 +44,13 @@ def distinct_responses(api_responses: DataFrame) -> DataFrame:
 
 def with_parsed_body(responses: DataFrame, out: str = "parsed") -> DataFrame:
     """Add the parsed body struct; NULL when the body is not a JSON object."""
-    body = F.col("body")
-    looks_like_object = F.ltrim(body).startswith("{")
-    parsed = F.from_json(body, BODY_SCHEMA)
-    return responses.withColumn(out, F.when(looks_like_object, parsed))
+    return responses.withColumn(out, read_object(F.col("body"), BODY_SCHEMA))
 
 
 def body_parses(parsed: Column | None = None) -> Column:
-    """True when the body parsed into an object with a ``results`` array."""
+    """True when the body is a JSON object, with or without ``results``."""
     parsed = F.col("parsed") if parsed is None else parsed
-    return parsed.isNotNull() & parsed["results"].isNotNull()
+    return parsed.isNotNull()
 
 
 def api_records(api_responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ def api_records(api_responses: DataFrame, keep: list[str] | None = None) -> Data
     Output: ``response_id``, ``position`` (1-based), ``record`` plus any ``keep`` columns.
     """
     keep = keep or []
-    ok = with_parsed_body(distinct_responses(api_responses).where(F.col("http_status") == 200))
+    ok = with_parsed_body(distinct_responses(api_responses.where(F.col("http_status") == 200)))
     # posexplode_outer keeps the body parsed once: the inner form makes the optimizer
     # add non-null / non-empty filters that would parse every body again.
     return ok.select(
@@ -96,7 +95,7 @@ def api_bronze_rows(api_responses: DataFrame) -> DataFrame:
 
 def unparseable_bodies(api_responses: DataFrame) -> DataFrame:
     """Count of distinct 200 responses whose body does not parse (one row)."""
-    ok = with_parsed_body(distinct_responses(api_responses).where(F.col("http_status") == 200))
+    ok = with_parsed_body(distinct_responses(api_responses.where(F.col("http_status") == 200)))
     return ok.agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(~body_parses()).alias("unparseable_bodies"),

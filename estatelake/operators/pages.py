@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.json_text import read_object
 from estatelake.functions.page_extract import extract_page
 from estatelake.session import ship_code
 
@@ -183,12 +184,13 @@ _LISTING_SCHEMA = (
 
 def embedded_rows(facts: DataFrame) -> DataFrame:
     """Listings of the __NEXT_DATA__ document; elements without a non-empty property are skipped."""
-    doc = F.from_json(F.col("next_data"), "struct<props:struct<pageProps:struct<searchResult:"
+    doc = read_object(F.col("next_data"), "struct<props:struct<pageProps:struct<searchResult:"
                       "struct<listings:array<string>>>>>")
     pages = facts.where((F.col("source") == "embedded") & F.col("next_data").isNotNull()).select(
         "page_id", "crawl_id", "page_no", "source", doc["props"]["pageProps"]["searchResult"]["listings"].alias("l"))
+    # The outer form reads the document once; the inner one adds filters that would read it again.
     elems = pages.select("page_id", "crawl_id", "page_no", "source",
-                         F.posexplode("l").alias("p0", "elem"))
+                         F.posexplode_outer("l").alias("p0", "elem"))
     prop_text = F.from_json(F.col("elem"), "struct<property:string>")["property"]
     with_prop = elems.withColumn("_prop", prop_text).where(
         F.col("_prop").isNotNull() & (F.size(F.from_json(F.col("_prop"), "map<string,string>")) > 0))

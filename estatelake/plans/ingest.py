@@ -30,7 +30,7 @@ def append_bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     append_ops.append_new_files(landed.where(F.col("landed_at").cast("long") <= cut), bronze, manifest)
     append_ops.append_new_files(landed, bronze, manifest)
     append_ops.append_new_files(landed, bronze, manifest)
-    return append_ops.read_bronze(spark, bronze)
+    return append_ops.read_bronze(spark, bronze, manifest)
 
 
 def gold_views(ctx: JobContext) -> dict[str, DataFrame]:

@@ -20,3 +20,23 @@ def test_records_keep_json_text_and_null_parents(spark):
     assert sorted((b["title"], b["price"], b["bedrooms"]) for b in bronze) == [("T", None, "2"), ("U", "4690000", None)]
     bad = api.unparseable_bodies(df).first()
     assert (bad["responses"], bad["unparseable_bodies"]) == (2, 1)
+
+
+def test_numbers_keep_their_text_and_bodies_are_whole(spark):
+    from pyspark.sql import functions as F
+
+    from estatelake.functions.json_text import read_object
+
+    schema = "struct<a: string, b: array<struct<c: string>>>"
+    cases = {
+        '{"a": 12345678.0, "b": [{"c": 195.50}, {"c": -1e7}]}': ("12345678.0", ["195.50", "-1e7"]),
+        '{"a": "from 5, \\"6\\": 7", "b": []}': ('from 5, "6": 7', []),
+        ' {"a": true} ': ("true", None),
+        '{"a": 1} junk': None, '{"a": 1}, {"a": 2}': None, '{"a": 1': None, '{"a": 01}': None, "[1]": None, "": None, None: None,
+        '{"a": "' + '\\u0627' * 20000 + '", "b": [{"c": 3.10}]}': ("ا" * 20000, ["3.10"]),
+    }
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "i int, body string")
+    got = {r.i: r.o for r in rows.select("i", read_object(F.col("body"), schema).alias("o")).collect()}
+    for i, expected in enumerate(cases.values()):
+        found = got[i] and (got[i].a, got[i].b if got[i].b is None else [x.c for x in got[i].b])
+        assert found == expected, i

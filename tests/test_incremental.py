@@ -44,10 +44,12 @@ def test_append_batches_survive_reruns_and_restarts(spark):
     bronze, manifest = f"{root}/bronze", f"{root}/manifest"
     first = landed.where(F.col("landed_at") < base + dt.timedelta(minutes=50))
     assert append.append_new_files(first, bronze, manifest) == 3
-    # a stop after the bronze write but before the manifest: the rerun rewrites the same partitions
+    # a run that stopped after it wrote its rows, but before it was recorded, shows nothing
     append.append_new_files(landed, bronze, f"{root}/lost_manifest")
-    assert append.append_new_files(landed, bronze, manifest) == 3
+    assert append.read_bronze(spark, bronze, manifest).count() == 10
+    # only the new files are given, of a day that has earlier ones
+    assert append.append_new_files(landed.where(F.col("landed_at") >= base + dt.timedelta(minutes=50)), bronze, manifest) == 3
     assert append.append_new_files(landed, bronze, manifest) == 0
-    got = append.read_bronze(spark, bronze)
+    got = append.read_bronze(spark, bronze, manifest)
     assert got.count() == len(rows)
     assert got.select("file_name", "line_no").distinct().count() == len(rows)
