@@ -2,9 +2,9 @@
 
 The check is lexical and runs as Spark expressions, so a table of generated
 texts is screened in parallel: exactly one statement, starting with SELECT or
-WITH, and no data-changing or session-changing keyword outside string
-literals. Accepted texts are then handed to Spark SQL, which parses, analyses
-and optimises them like any other query.
+WITH, without data-changing keywords, functions that call Java code, or files
+as tables. Accepted texts are run as a subquery, so Spark's own parser takes
+nothing but a query, and with files as tables switched off.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 # Statement keywords that change data, schema or session state.
 FORBIDDEN_KEYWORDS = [
-    "INSERT", "UPDATE", "DELETE", "MERGE", "DROP", "CREATE", "ALTER", "TRUNCATE", "REPLACE", "GRANT", "REVOKE",
+    "INSERT", "UPDATE", "DELETE", "MERGE", "DROP", "CREATE", "ALTER", "TRUNCATE", "GRANT", "REVOKE",
     "SET", "RESET", "USE", "ADD", "LOAD", "CACHE", "UNCACHE", "REFRESH", "MSCK", "ANALYZE", "CALL", "EXECUTE",
 ]
+# Functions that call any Java method by name.
+FORBIDDEN_FUNCTIONS = ["REFLECT", "TRY_REFLECT", "JAVA_METHOD"]
+# Names that make a path after them a table.
+FILE_FORMATS = ["AVRO", "BINARYFILE", "CSV", "JSON", "ORC", "PARQUET", "TEXT", "XML"]
 GOLD_VIEWS = ["gold_df", "gold_location_summary", "gold_type_summary", "gold_area_segment", "gold_top_expensive"]
 
 _FENCE = r"(?s)^\s*```[A-Za-z]*\s*\n?(.*?)\s*```\s*$"
@@ -30,21 +34,33 @@ def strip_fences(text: Column) -> Column:
     return F.regexp_replace(F.when(text.rlike(_FENCE), inner).otherwise(text), r"(?U)^\s+|\s+$", "")
 
 
-def _without_literals(sql: Column) -> Column:
-    """SQL text with quoted strings, quoted identifiers and comments blanked out."""
-    no_comments = F.regexp_replace(sql, r"(?s)--[^\n]*|/\*.*?\*/", " ")
-    return F.regexp_replace(no_comments, r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`", "''")
+# What can hide code from the rules below, as Spark reads it: whichever starts first runs to its own end.
+_HIDING = "|".join([
+    r"\b[rR]'[^']*'", r'\b[rR]"[^"]*"',                      # raw strings: a backslash is a character
+    r"'(?:[^'\\]|\\.)*+'", r'"(?:[^"\\]|\\.)*+"',
+    r"--(?:\\\n|[^\r\n])*+",                              # goes on after a backslash at the end of the line
+    r"/\*(?:(?!/\*|\*/).)*+\*/",
+    r"(`)(?:[^`/:]*+([/:])[^`]*+|[^`]*+)`",                 # quoted names leave a mark, and one more if like a path
+])
+
+
+def _bare(sql: Column) -> Column:
+    """SQL text without strings and comments; a quoted name is a backtick, with / or : behind it if it holds one."""
+    return F.regexp_replace(sql, f"(?s){_HIDING}", " $1$2 ")
 
 
 def rejection_reason(text: Column) -> Column:
-    """NULL for an acceptable text, else empty / multiple_statements / not_a_query / forbidden_keyword."""
-    sql = _without_literals(strip_fences(text))
-    body = F.regexp_replace(sql, r"(?U)[\s;]+$", "")
-    keywords = r"(?i)\b(" + "|".join(FORBIDDEN_KEYWORDS) + r")\b"
+    """NULL for an acceptable text, else the first of: empty, unclosed (a string, name or comment without an end, or
+    a comment inside a comment), multiple_statements, not_a_query, forbidden_keyword, forbidden_function, file_path."""
+    body = F.regexp_replace(_bare(strip_fences(text)), r"(?U)[\s;]+$", "")
+    any_of = lambda words: r"(?i)\b(" + "|".join(words) + r")\b"
     return (F.when(text.isNull() | (body == ""), "empty")
+            .when(body.rlike(r"""['"]|/\*|\*/"""), "unclosed")
             .when(body.contains(";"), "multiple_statements")
-            .when(~body.rlike(r"(?i)^\s*\(*\s*(SELECT|WITH)\b"), "not_a_query")
-            .when(body.rlike(keywords), "forbidden_keyword"))
+            .when(~body.rlike(r"(?i)^[\s(]*(SELECT|WITH)\b"), "not_a_query")
+            .when(body.rlike(any_of(FORBIDDEN_KEYWORDS)), "forbidden_keyword")
+            .when(body.rlike(any_of(FORBIDDEN_FUNCTIONS)) | body.rlike(r"`[/:]?\s*\("), "forbidden_function")
+            .when(body.rlike(any_of(FILE_FORMATS) + r"\s*\.") | body.rlike(r"\.\s*`[/:]"), "file_path"))
 
 
 def check_texts(texts: DataFrame, text_col: str = "sql") -> DataFrame:
@@ -70,4 +86,9 @@ def run_market_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame])
         raise ValueError(f"rejected generated SQL: {reason}")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(clean_text(text))
+    files_as_tables = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        return spark.sql(f"SELECT * FROM (\n{clean_text(text)}\n)")
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", files_as_tables)
