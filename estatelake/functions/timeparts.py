@@ -14,6 +14,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def utc_hour(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

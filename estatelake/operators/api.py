@@ -79,9 +79,9 @@ def flatten_records(records: DataFrame, keep: list[str] | None = None) -> DataFr
     return records.select("response_id", "position", *cols, *(keep or []))
 
 
-def api_bronze_rows(api_responses: DataFrame) -> DataFrame:
-    """API records as bronze rows: the bed and bath fields land in the shared names."""
-    rec = api_records(api_responses)
+def api_bronze_rows(api_responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """API records as bronze rows: the bed and bath fields land in the shared names. ``keep`` columns follow."""
+    rec = api_records(api_responses, keep)
     return rec.select(
         F.lit("api").alias("source"),
         F.col("record.title").alias("title"),
@@ -90,6 +90,7 @@ def api_bronze_rows(api_responses: DataFrame) -> DataFrame:
         F.col("record.unitArea").alias("area"),
         F.col("record.numberOfBedrooms").alias("bedrooms"),
         F.col("record.numberOfBathrooms").alias("bathrooms"),
+        *(keep or []),
     )
 
 

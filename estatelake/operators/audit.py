@@ -32,8 +32,9 @@ def page_status(web_pages: DataFrame) -> DataFrame:
              .when(F.col("source") == "labelled", titled)
              .when(F.col("source") == "embedded", F.coalesce(non_empty, F.lit(0)))
              .otherwise(F.size(c)))
-    status = (F.when((F.col("source") == "embedded") & F.col("next_data").isNull(), "no_script")
-              .when((F.col("source") == "embedded") & F.col("item_count").isNull(), "no_count")
+    status = (F.when((F.col("source") == "embedded") & F.col("item_count").isNull(), "no_count")
+              .when((F.col("source") == "embedded") & (F.trim("item_count").try_cast("bigint") == 0), "empty")
+              .when((F.col("source") == "embedded") & F.col("next_data").isNull(), "no_script")
               .when((F.col("source") == "embedded") & (F.coalesce(F.size(listings), F.lit(0)) == 0), "empty")
               .when((F.col("source") != "embedded") & (cards == 0), "empty")
               .otherwise("ok"))

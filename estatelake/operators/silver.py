@@ -63,8 +63,8 @@ def classify_rows(bronze: DataFrame, area_rule: str = "first_number") -> DataFra
     return with_parsed_numbers(bronze, area_rule).withColumn("reason", reject_reason())
 
 
-def to_silver(classified: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Accepted rows with canonical location and final types (truncating casts)."""
+def to_silver(classified: DataFrame, aliases: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Accepted rows with canonical location and final types (truncating casts), plus any ``keep`` columns."""
     accepted = classified.where(F.col("reason").isNull())
     located = with_canonical_location(accepted.withColumnRenamed("location", "raw_location"), "raw_location", aliases)
     return located.select(
@@ -73,7 +73,7 @@ def to_silver(classified: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("p_area").try_cast("int").alias("area"),
         F.col("p_bedrooms").alias("bedrooms"),
         F.col("p_bathrooms").alias("bathrooms"),
-        "location",
+        "location", *(keep or []),
     )
 
 
