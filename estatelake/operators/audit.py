@@ -1,8 +1,7 @@
 """Crawl audit: a status and yield per stored page and API response, and each
 crawl's progress against the total it announced.
 
-The per-crawl ordering uses windows partitioned by crawl; a crawl is a bounded
-sequence of pages (one source and week), so no window sees more than one crawl.
+Running totals go over ranges of page numbers, so a long crawl is never one task's work.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from estatelake.operators import api as api_ops
 from estatelake.operators import pages as page_ops
 
 AUDIT_COLUMNS = ["kind", "id", "crawl_id", "page_no", "status", "items", "announced"]
+RANGE_PAGES = 10_000
+BEFORE_ALL = -(1 << 40)
 
 
 def page_status(web_pages: DataFrame) -> DataFrame:
@@ -62,22 +63,38 @@ def api_status(api_responses: DataFrame) -> DataFrame:
         F.when(F.col("http_status") == 200, F.trim(F.col("parsed.total")).try_cast("bigint")).alias("announced"))
 
 
-def crawl_progress(statuses: DataFrame) -> DataFrame:
-    """counted (page not after the crawl's first empty page) and running percent of the announced total."""
-    crawl = Window.partitionBy("crawl_id")
-    ordered = crawl.orderBy("page_no", "id")
-    first_empty = F.min(F.when(F.col("status") == "empty", F.col("page_no"))).over(crawl)
-    counted = first_empty.isNull() | (F.col("page_no") <= first_empty)
-    with_counted = statuses.withColumn("counted", counted)
-    running = F.sum(F.when(F.col("counted"), F.col("items")).otherwise(0)).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    announced = F.first("announced", ignorenulls=True).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    pct = F.when(announced.isNull() | (announced <= 0), F.lit(None)).otherwise(
-        round_ratio_2(running * 100, announced))
-    return with_counted.select("kind", "id", "crawl_id", "page_no", "status", "items", "counted",
-                               "announced", pct.alias("fetched_pct"))
+def crawl_progress(statuses: DataFrame, range_pages: int = RANGE_PAGES) -> DataFrame:
+    """counted (page not after the crawl's first empty page) and running percent of the announced total.
+
+    Pages are summed up within ranges of ``range_pages`` page numbers, and each range starts from the total
+    of those before it. Page numbers that are null come first, in a range of their own.
+    """
+    told = F.when(F.col("announced").isNotNull(), F.struct("page_no", "id", "announced"))
+    crawls = statuses.groupBy("crawl_id").agg(F.min(F.when(F.col("status") == "empty", F.col("page_no"))).alias("_first_empty"),
+                                              F.min(told)["announced"].alias("_total"))
+    first = F.col("_first_empty")
+    pages = _of_crawl(statuses, crawls, "crawl_id").withColumns({
+        "counted": first.isNull() | (F.col("page_no") <= first),
+        "_range": F.coalesce(F.floor(F.col("page_no") / range_pages), F.lit(BEFORE_ALL))})
+    fetched = F.when(F.col("counted"), F.col("items")).otherwise(0)
+    earlier = Window.partitionBy("crawl_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = pages.groupBy("crawl_id", "_range").agg(F.sum(fetched).alias("_sum")).select(
+        "crawl_id", "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("crawl_id", "_range").orderBy("page_no", "id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = F.col("_before") + F.sum(fetched).over(within)
+    pct = F.when(F.col("_total").isNull() | (F.col("_total") <= 0), F.lit(None)).otherwise(
+        round_ratio_2(running * 100, F.col("_total")))
+    return _of_crawl(pages, ranges, "crawl_id", "_range").select(
+        "kind", "id", "crawl_id", "page_no", "status", "items", "counted", "announced", pct.alias("fetched_pct"))
+
+
+def _of_crawl(pages: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """Add to each page the facts of its crawl or range; a null crawl id is a crawl like any other."""
+    renamed = facts.withColumnsRenamed({k: f"_of{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys]
+    return pages.join(renamed, same).drop(*(f"_of{k}" for k in keys))
 
 
 def audit(web_pages: DataFrame, api_responses: DataFrame) -> DataFrame:
-    return crawl_progress(page_status(web_pages).unionByName(api_status(api_responses)))
+    return crawl_progress(page_status(web_pages).unionByName(api_status(api_responses)).checkpoint(eager=True))

@@ -1,9 +1,9 @@
 """Encoders fitted on training rows and the 13 model features.
 
 Fitted state is a set of small tables (one row per location, pair, compound or
-type) plus two scalars. Applying it is a chain of left joins that AQE turns
-into broadcast hash joins at run time when the tables are small, and into
-shuffle joins otherwise; the same transform serves training rows and requests.
+type) plus two scalars. Applying it is a chain of lookups that leave the frame
+in place while the tables are small and split hot keys otherwise; the same
+transform serves training rows and requests.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.titles import UNKNOWN_COMPOUND
+from estatelake.operators.lookups import join_lookups
 
 LOCATION_SMOOTHING = 10
 PAIR_SMOOTHING = 10
@@ -85,13 +86,12 @@ def apply_encoders(df: DataFrame, enc: Encoders) -> DataFrame:
     pair -> g, compound -> value of 'unknown', type -> -1."""
     g = F.lit(enc.global_mean)
     with_key = df.withColumn("_lt", location_type_key(F.col("location"), F.col("property_type")))
-    j = (with_key
-         .join(enc.location.select("location", F.col("encoded").alias("_loc_enc")), on="location", how="left")
-         .join(enc.location_type.select(F.col("location_type").alias("_lt"), F.col("encoded").alias("_lt_enc")),
-               on="_lt", how="left")
-         .join(enc.compound.select("compound", F.col("encoded").alias("_comp_enc")), on="compound", how="left")
-         .join(enc.frequency.select("location", F.col("train_rows").alias("_freq")), on="location", how="left")
-         .join(enc.codes.select("property_type", F.col("code").alias("_code")), on="property_type", how="left"))
+    j = join_lookups(with_key, [
+        (enc.location.select("location", F.col("encoded").alias("_loc_enc")), ["location"]),
+        (enc.location_type.select(F.col("location_type").alias("_lt"), F.col("encoded").alias("_lt_enc")), ["_lt"]),
+        (enc.compound.select("compound", F.col("encoded").alias("_comp_enc")), ["compound"]),
+        (enc.frequency.select("location", F.col("train_rows").alias("_freq")), ["location"]),
+        (enc.codes.select("property_type", F.col("code").alias("_code")), ["property_type"])])
     area = F.col("area").cast("double")
     beds = F.col("bedrooms").cast("double")
     baths = F.col("bathrooms").cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.numeric import cents_of, mean_round_2, ratio_cents, round_ratio_2
-from estatelake.functions.titles import classify_type
+from estatelake.functions.titles import classify_type, vocabulary
 
 GOLD_COLUMNS = ["title", "price", "area", "bedrooms", "bathrooms", "location", "property_type", "price_per_sqm"]
 
@@ -30,11 +30,11 @@ def price_per_sqm(price: Column, area: Column) -> Column:
     return round_ratio_2(price, area)
 
 
-def gold_listings(silver: DataFrame, type_terms: list[tuple[int, str]]) -> DataFrame:
+def gold_listings(silver: DataFrame, type_terms: DataFrame) -> DataFrame:
     """Silver rows plus property type (from the title) and unit price; repeats kept."""
-    return silver.select(
+    return silver.withColumn("_terms", vocabulary(type_terms, "priority", "term")).select(
         "title", "price", "area", "bedrooms", "bathrooms", "location",
-        classify_type(F.col("title"), type_terms).alias("property_type"),
+        classify_type(F.col("title"), F.col("_terms")).alias("property_type"),
         price_per_sqm(F.col("price"), F.col("area")).alias("price_per_sqm"),
     )
 

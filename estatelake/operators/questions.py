@@ -1,48 +1,44 @@
 """Market questions: Arabic type and place tags, and routing (empty, greeting, data).
 
-The lexicon (``arabic_terms``) is a small vocabulary; terms are matched as
-plain substrings of the question text, exactly as written. The lexicon rows
-are compiled into array literals (size-checked), so tagging is a per-row
-expression with no join and no shuffle beyond the de-duplication of replayed
-deliveries.
+The lexicon (``arabic_terms``) is a vocabulary; terms are matched as plain
+substrings of the question text, exactly as written. Scalar subqueries bring
+the lexicon to every row as arrays, so tagging is a per-row expression with no
+join and no shuffle beyond the de-duplication of replayed deliveries.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.titles import MAX_VOCABULARY
 
-# ASCII punctuation removed before comparing a question with the greetings.
+def lexicon(terms: DataFrame, kind: str) -> Column:
+    """The distinct terms of one kind with their targets, as one sorted array."""
+    return terms.where((F.col("kind") == kind) & F.col("term").isNotNull()).agg(
+        F.array_sort(F.collect_set(F.struct("term", "target")))).scalar()
 
 
-def _lexicon(terms: DataFrame, kind: str) -> list[tuple[str, str | None]]:
-    rows = terms.where(F.col("kind") == kind).select("term", "target").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("lexicon too large to compile into an expression")
-    return sorted({(r["term"], r["target"]) for r in rows}, key=lambda tt: (tt[0], tt[1] or ""))
+def _held(query: Column, terms: Column) -> Column:
+    return F.filter(terms, lambda p: F.coalesce(query.contains(p["term"]), F.lit(False)))
 
 
-def _pairs_literal(pairs: list[tuple[str, str | None]]) -> Column:
-    return F.array(*[F.struct(F.lit(t).alias("term"), F.lit(g).alias("target")) for t, g in pairs]) if pairs \
-        else F.array().cast("array<struct<term:string,target:string>>")
+def _targets(hits: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["target"])))
 
 
-def type_tags(query: Column, lexicon: list[tuple[str, str | None]]) -> Column:
+def type_tags(query: Column, terms: Column) -> Column:
     """Sorted distinct English types whose Arabic term occurs in the text."""
-    hits = F.filter(_pairs_literal(lexicon), lambda p: F.coalesce(query.contains(p["term"]), F.lit(False)))
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["target"])))
+    return _targets(_held(query, terms))
 
 
-def location_tags(query: Column, lexicon: list[tuple[str, str | None]]) -> Column:
+def location_tags(query: Column, terms: Column) -> Column:
     """Sorted distinct location patterns of the place names in the text; a matched
     name contained in a longer matched name is dropped."""
-    hits = F.filter(_pairs_literal(lexicon), lambda p: F.coalesce(query.contains(p["term"]), F.lit(False)))
-    longest = F.filter(hits, lambda p: ~F.exists(
-        hits, lambda o: (F.length(o["term"]) > F.length(p["term"])) & o["term"].contains(p["term"])))
-    return F.array_sort(F.array_distinct(F.transform(longest, lambda p: p["target"])))
+    def longest(hits: Column) -> Column:
+        return F.filter(hits, lambda p: ~F.exists(
+            hits, lambda o: (F.length(o["term"]) > F.length(p["term"])) & o["term"].contains(p["term"])))
+
+    return F.get(F.transform(F.array(_held(query, terms)), lambda hits: _targets(longest(hits))), F.lit(0))
 
 
 def greeting_text(query: Column) -> Column:
@@ -51,12 +47,11 @@ def greeting_text(query: Column) -> Column:
     return F.regexp_replace(no_punct, r"(?U)^\s+|\s+$", "")
 
 
-def route(query: Column, types: Column, locations: Column, greetings: list[str]) -> Column:
+def route(query: Column, types: Column, locations: Column, greetings: Column) -> Column:
     """'empty' for NULL or blank text, 'greeting' for a bare greeting without tags, else 'data'."""
-    normalised = sorted({g.lower() for g in greetings})
     blank = query.isNull() | (F.regexp_replace(query, r"(?U)\s", "") == "")
     no_tags = (F.size(types) == 0) & (F.size(locations) == 0)
-    is_greeting = greeting_text(query).isin(*normalised) if normalised else F.lit(False)
+    is_greeting = F.array_contains(F.transform(greetings, lambda g: F.lower(g["term"])), greeting_text(query))
     return F.when(blank, "empty").when(no_tags & is_greeting, "greeting").otherwise("data")
 
 
@@ -72,11 +67,11 @@ def triage(questions: DataFrame, terms: DataFrame) -> DataFrame:
 
 def triage_rows(q: DataFrame, terms: DataFrame) -> DataFrame:
     """Like :func:`triage` on rows already free of replays (used by the streaming job)."""
-    type_lex, loc_lex = _lexicon(terms, "type"), _lexicon(terms, "location")
-    greetings = [t for t, _ in _lexicon(terms, "greeting")]
-    tagged = q.select("question_id", "query", type_tags(F.col("query"), type_lex).alias("types"),
-                      location_tags(F.col("query"), loc_lex).alias("locations"))
-    return tagged.select("question_id", route(F.col("query"), F.col("types"), F.col("locations"), greetings)
+    known = q.select("question_id", "query", *(lexicon(terms, kind).alias(f"_{kind}")
+                                               for kind in ("type", "location", "greeting")))
+    tagged = known.select("question_id", "query", "_greeting", type_tags(F.col("query"), F.col("_type")).alias("types"),
+                          location_tags(F.col("query"), F.col("_location")).alias("locations"))
+    return tagged.select("question_id", route(F.col("query"), F.col("types"), F.col("locations"), F.col("_greeting"))
                          .alias("route"), "types", "locations")
 
 

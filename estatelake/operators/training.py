@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.titles import extract_compound, flag_ready
+from estatelake.functions.titles import extract_compound, flag_ready, vocabulary
+from estatelake.operators.lookups import join_lookups
 from estatelake.operators.quantiles import exact_quantiles
 
 # Location spellings repaired before training (after stripping surrounding white space).
@@ -67,15 +68,16 @@ def segment_bounds(df: DataFrame, keys: list[str] = SEGMENT_KEYS) -> DataFrame:
 
 
 def trim_segment_outliers(df: DataFrame, bounds: DataFrame, keys: list[str] = SEGMENT_KEYS) -> DataFrame:
-    joined = df.join(bounds.select(*keys, "lower", "upper"), on=keys, how="inner")
+    joined = join_lookups(df, [(bounds.select(*keys, "lower", "upper"), keys)], how="inner")
     return joined.where(F.col("log_price").between(F.col("lower"), F.col("upper"))).drop("lower", "upper")
 
 
-def with_title_flags(df: DataFrame, compound_names: list[tuple[int, str]]) -> DataFrame:
-    return df.withColumns({
+def with_title_flags(df: DataFrame, compound_names: DataFrame) -> DataFrame:
+    """Ready flag and compound of each row's title."""
+    return df.withColumn("_names", vocabulary(compound_names, "priority", "name")).withColumns({
         "is_ready": flag_ready(F.col("title")),
-        "compound": extract_compound(F.col("title"), compound_names),
-    })
+        "compound": extract_compound(F.col("title"), F.col("_names")),
+    }).drop("_names")
 
 
 def prepared_for_quantiles(gold: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def prepared_for_quantiles(gold: DataFrame) -> DataFrame:
     return keep_types(repair_locations(with_log_price(gold)))
 
 
-def build_training_frame(gold: DataFrame, compound_names: list[tuple[int, str]]) -> tuple[DataFrame, dict]:
+def build_training_frame(gold: DataFrame, compound_names: DataFrame) -> tuple[DataFrame, dict]:
     """The training frame and the number of rows each filter removed.
 
     The input of the price trim and the frame after the two global filters are
@@ -94,7 +96,7 @@ def build_training_frame(gold: DataFrame, compound_names: list[tuple[int, str]])
     q_lo, q_hi = price_bounds(start)
     trimmed = trim_price(start, q_lo, q_hi)
     floored = floor_unit_price(trimmed).checkpoint(eager=True)
-    bounds = segment_bounds(floored)
+    bounds = segment_bounds(floored).checkpoint(eager=True)
     final = with_title_flags(trim_segment_outliers(floored, bounds), compound_names)
     cols = ["title", "price", "area", "bedrooms", "bathrooms", "location", "property_type", "price_per_sqm",
             "log_price", "is_ready", "compound"]

@@ -1,4 +1,4 @@
-"""Shared context of a job: input folder, layer-table folder and vocabularies."""
+"""Shared context of a job: input folder, layer-table folder and vocabulary tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.functions.titles import load_vocabulary
 from estatelake.session import shared_dir, table_root
 from estatelake.sources.tables import read_layer, read_table, write_layer
 
@@ -18,7 +17,7 @@ class JobContext:
     spark: SparkSession
     data_dir: str
     root: str = ""
-    _vocab: dict = field(default_factory=dict)
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
 
     def __post_init__(self) -> None:
         shared_dir(self.spark)  # makes sure reliable checkpoints have a shared folder
@@ -33,9 +32,7 @@ class JobContext:
 
     def run_path(self, name: str) -> str:
         """A location private to this job run (streams, checkpoints, batch manifests)."""
-        if "run" not in self._vocab:
-            self._vocab["run"] = uuid.uuid4().hex[:16]
-        return f"{self.root}/runs/{self._vocab['run']}/{name}"
+        return f"{self.root}/runs/{self.run_id}/{name}"
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace layer table ``name`` with ``df`` and return a scan of it."""
@@ -46,15 +43,11 @@ class JobContext:
         """Store a small run report (row counts per rule, per source, ...)."""
         return self.replace(df.coalesce(1), f"reports/{name}")
 
-    def type_terms(self) -> list[tuple[int, str]]:
-        if "type" not in self._vocab:
-            self._vocab["type"] = load_vocabulary(self.table("type_terms"), "priority", "term")
-        return self._vocab["type"]
+    def type_terms(self) -> DataFrame:
+        return self.table("type_terms").select("priority", "term")
 
-    def compound_names(self) -> list[tuple[int, str]]:
-        if "compound" not in self._vocab:
-            self._vocab["compound"] = load_vocabulary(self.table("compound_names"), "priority", "name")
-        return self._vocab["compound"]
+    def compound_names(self) -> DataFrame:
+        return self.table("compound_names").select("priority", "name")
 
     def aliases(self) -> DataFrame:
         return self.table("location_aliases").select("alias", "canonical")

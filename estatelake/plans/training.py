@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.numeric import mean_round_2
-from estatelake.functions.titles import UNKNOWN_COMPOUND, extract_compound, flag_ready
+from estatelake.functions.titles import UNKNOWN_COMPOUND
 from estatelake.operators import encoders_doc, features, training
 from estatelake.operators.quantiles import exact_quantiles
 from estatelake.operators.silver import refresh_silver
@@ -47,9 +47,10 @@ def prepare(ctx: JobContext) -> Prepared:
 # ---------------------------------------------------------------- jobs
 
 def _filter_counts(ctx: JobContext, gold: DataFrame, counts: dict, final_rows: int) -> DataFrame:
-    start = training.prepared_for_quantiles(gold)
-    gold_rows, start_rows = gold.count(), start.count()
-    trimmed = training.trim_price(start, counts["q_lo"], counts["q_hi"]).count()
+    """Rows removed and kept by each filter; one pass over ``gold`` counts those of the first two."""
+    typed = ~F.col("property_type").isin(*training.EXCLUDED_TYPES)
+    priced = F.lit(False) if counts["q_lo"] is None else F.col("price").between(counts["q_lo"], counts["q_hi"])
+    gold_rows, start_rows, trimmed = gold.agg(F.count(F.lit(1)), F.count_if(typed), F.count_if(typed & priced)).first()
     removed = [("type", gold_rows - start_rows, start_rows),
                ("price_quantiles", start_rows - trimmed, trimmed),
                ("unit_price_floor", trimmed - counts["floored_rows"], counts["floored_rows"]),
@@ -60,7 +61,7 @@ def _filter_counts(ctx: JobContext, gold: DataFrame, counts: dict, final_rows: i
 def build_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter gold into the training frame; store it and the rows removed by each filter."""
     ctx = JobContext(spark, data_dir)
-    gold = gold_frame(ctx)
+    gold = gold_frame(ctx).checkpoint(eager=True)
     frame, counts = training.build_training_frame(gold, ctx.compound_names())
     stored = ctx.replace(frame, "training_frame")
     ctx.report(_filter_counts(ctx, gold, counts, stored.count()), "training_filters")
@@ -70,7 +71,7 @@ def build_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and kept by each training-frame filter, in filter order."""
     ctx = JobContext(spark, data_dir)
-    gold = gold_frame(ctx)
+    gold = gold_frame(ctx).checkpoint(eager=True)
     frame, counts = training.build_training_frame(gold, ctx.compound_names())
     return _filter_counts(ctx, gold, counts, frame.count())
 
@@ -103,8 +104,7 @@ def title_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready flag and compound for each distinct silver title (NULL once)."""
     ctx = JobContext(spark, data_dir)
     titles = refresh_silver(bronze_frame(ctx), ctx.aliases()).select("title").distinct()
-    return titles.select("title", flag_ready(F.col("title")).alias("is_ready"),
-                         extract_compound(F.col("title"), ctx.compound_names()).alias("compound"))
+    return training.with_title_flags(titles, ctx.compound_names())
 
 
 def compound_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,18 @@ def test_status_and_progress_of_small_crawls(spark):
         ("page", 4): ("empty", 0, True, 37.5), ("page", 5): ("ok", 1, False, 37.5), ("page", 6): ("no_count", 0, False, 37.5),
         ("page", 7): ("empty", 0, False, 37.5), ("page", 8): ("no_script", 0, False, 37.5),
         ("api", 1): ("ok", 2, True, 50.0), ("api", 2): ("bad_body", 0, True, 50.0), ("api", 3): ("empty", 0, True, 50.0)}
+
+
+def test_page_ranges_do_not_change_the_running_totals(spark):
+    rows = [("page", i, crawl, None if i == 3 else i // 2, "empty" if i == 37 else "ok", i % 5, 90 if i in (8, 9) else None)
+            for i in range(40) for crawl in ("a", None)]
+    statuses = spark.createDataFrame(rows, "kind string, id bigint, crawl_id string, page_no int, status string, items int, announced bigint")
+    got = {(r.crawl_id, r.id): (r.counted, r.fetched_pct) for r in audit.crawl_progress(statuses, range_pages=4).collect()}
+    expected = {}
+    for crawl in ("a", None):
+        total = 0
+        for row in sorted((r for r in rows if r[2] == crawl), key=lambda r: (r[3] is not None, r[3] or 0, r[1])):
+            counted = None if row[3] is None else row[3] <= 18
+            total += row[5] if counted else 0
+            expected[crawl, row[1]] = (counted, round(total * 100 / 90 + 1e-9, 2))
+    assert got == expected

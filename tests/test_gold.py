@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from estatelake.functions.numeric import mean_round_2, round_ratio_2
-from estatelake.functions.titles import classify_type, extract_compound, flag_ready
+from estatelake.functions.titles import classify_type, extract_compound, flag_ready, vocabulary
 from estatelake.operators import gold
 
 TYPES = [(1, "Building"), (2, "Retail"), (3, "Family House"), (4, "Medical"), (5, "Studio"), (6, "Loft"),
@@ -13,18 +13,43 @@ TYPES = [(1, "Building"), (2, "Retail"), (3, "Family House"), (4, "Medical"), (5
          (13, "Chalet"), (14, "Duplex"), (15, "Villa")]
 
 
+def terms_table(spark, terms):
+    return spark.createDataFrame(terms, "priority int, term string")
+
+
+def with_terms(spark, texts, terms):
+    return spark.createDataFrame([(t,) for t in texts], "t string").withColumn(
+        "terms", vocabulary(terms_table(spark, terms), "priority", "term"))
+
+
 def test_classify_type_priority(spark):
     titles = ["Studio apartment", "Townhouse Duplex", "Village flat", "Twin house", None, "شقة للبيع"]
-    df = spark.createDataFrame([(t,) for t in titles], "t string")
-    got = [r[0] for r in df.select(classify_type(F.col("t"), TYPES)).collect()]
+    df = with_terms(spark, titles, TYPES)
+    got = [r[0] for r in df.select(classify_type(F.col("t"), F.col("terms"))).collect()]
     assert got == ["Studio", "Townhouse", "Villa", "Unknown", "Unknown", "Unknown"]
+    whole = [r[0] for r in df.select(classify_type(F.col("t"), F.col("terms"), whole_words=True)).collect()]
+    assert whole == ["Studio", "Townhouse", "Unknown", "Unknown", "Unknown", "Unknown"]
+
+
+def test_long_and_empty_vocabularies(spark):
+    names = [(i, f"Place {i:05d}") for i in range(6000)]
+    df = with_terms(spark, ["Flat in PLACE 05999", "Flat", None], names)
+    assert [r[0] for r in df.select(extract_compound(F.col("t"), F.col("terms"))).collect()] == ["place 05999", "unknown", "unknown"]
+    df = with_terms(spark, ["Flat", None], [])
+    assert [r[0] for r in df.select(classify_type(F.col("t"), F.col("terms"))).collect()] == ["Unknown", "Unknown"]
+
+
+def test_longest_whole_name_wins(spark):
+    df = with_terms(spark, ["Villa in Hacienda  Bay", "panoramic view", "Ora (new)"], [(1, "hacienda"), (2, "hacienda bay"), (3, "ora")])
+    got = df.select(extract_compound(F.col("t"), F.col("terms"), longest_whole_word=True)).collect()
+    assert [r[0] for r in got] == ["hacienda bay", "unknown", "ora"]
 
 
 def test_title_flags(spark):
     names = [(1, "palm"), (2, "palm hills"), (3, "hacienda bay"), (4, "hacienda")]
     titles = ["RTM chalet", "Apartment for sale", None, "Villa in Palm Hills", "Hacienda Bay unit", "plain"]
-    df = spark.createDataFrame([(t,) for t in titles], "t string")
-    rows = df.select(flag_ready(F.col("t")), extract_compound(F.col("t"), names)).collect()
+    df = with_terms(spark, titles, names)
+    rows = df.select(flag_ready(F.col("t")), extract_compound(F.col("t"), F.col("terms"))).collect()
     assert [r[0] for r in rows] == [1, 1, 0, 0, 0, 0]
     assert [r[1] for r in rows] == ["unknown", "unknown", "unknown", "palm", "hacienda bay", "unknown"]
 
@@ -60,7 +85,7 @@ def test_location_summary_against_pandas(spark):
     rows.append(rows[0])  # an identical repeat counts twice
     silver = spark.createDataFrame(rows, "title string, price bigint, area int, bedrooms int, bathrooms int, "
                                          "location string")
-    g = gold.gold_listings(silver, TYPES)
+    g = gold.gold_listings(silver, terms_table(spark, TYPES))
     got = {r["location"]: r for r in gold.location_summary(g).collect()}
     pdf = pd.DataFrame(rows, columns=["title", "price", "area", "bedrooms", "bathrooms", "location"])
     for loc, grp in pdf.groupby("location"):
@@ -85,10 +110,10 @@ def test_correction_options(spark):
     from estatelake.functions.locations import is_garbage_location
 
     names = [(1, "hacienda"), (2, "hacienda bay"), (3, "ora")]
-    df = spark.createDataFrame([("Village flat",), ("Apartment for sale",), ("Hacienda Bay chalet",),
-                                ("Panoramic view",), ("Ready to move villa",)], "t string")
-    rows = df.select(classify_type(F.col("t"), TYPES, whole_words=True), flag_ready(F.col("t"), whole_words=True),
-                     extract_compound(F.col("t"), names, longest_whole_word=True)).collect()
+    df = with_terms(spark, ["Village flat", "Apartment for sale", "Hacienda Bay chalet", "Panoramic view", "Ready to move villa"],
+                    TYPES).withColumn("names", vocabulary(terms_table(spark, names), "priority", "term"))
+    rows = df.select(classify_type(F.col("t"), F.col("terms"), whole_words=True), flag_ready(F.col("t"), whole_words=True),
+                     extract_compound(F.col("t"), F.col("names"), longest_whole_word=True)).collect()
     assert [r[0] for r in rows] == ["Unknown", "Apartment", "Chalet", "Unknown", "Villa"]
     assert [r[1] for r in rows] == [0, 0, 0, 0, 1]
     assert [r[2] for r in rows] == ["unknown", "unknown", "hacienda bay", "unknown", "unknown"]
