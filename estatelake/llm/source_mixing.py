@@ -3,6 +3,7 @@
 A naive Bayes classifier learns from labelled rows how likely a document belongs to each domain. Then every document
 gets a rate, how often it is to be drawn, such that the expected tokens of each domain meet the targets: least squares
 under rates of 0 or more, by projected gradient descent. A step needs only one sum per domain over all documents.
+Domains with a target of 0 are held back: documents that more likely than not belong to them are never drawn.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ LABELLED_ROWS = 20_000  # the classifier learns from at most so many labelled ro
 CELLS = 1 << 15
 SURE = 4.0  # a cell counts if its share differs from the rest by so many standard errors
 TOLERANCE = 1e-4
-TARGETS = {"clean": 0.92, "low_quality": 0.03, "toxic": 0.05}
+TARGETS = {"clean": 1.0, "low_quality": 0.0, "toxic": 0.0}
 
 
 def words_of(text: Column) -> Column:
@@ -61,19 +62,27 @@ def looked_up_sum(words: Column, weights: list[float]) -> Column:
 
 
 def fit_rates(docs: DataFrame, targets: dict[str, float]) -> Column:
-    """Rates of 0 or more that bring ``sum(rate * n_tokens * p[domain])`` nearest to the targets' shares of all tokens."""
-    tokens, p = F.col("n_tokens").cast("double"), F.col("p")
+    """Rates of 0 or more that bring ``sum(rate * n_tokens * p[domain])`` nearest to the targets' shares of all tokens.
+
+    Documents of domains with a target of 0 get rate 0; the other domains share the tokens.
+    """
+    p = F.col("p")
+    unwanted = sum((p[d] for d, t in targets.items() if t == 0), F.lit(0.0))
+    targets = {d: t for d, t in targets.items() if t > 0}
+    drawn = (unwanted <= 0.5).cast("double")
+    tokens = F.col("n_tokens") * drawn
     rate, error = F.lit(1.0), None
-    sums = docs.agg(F.sum(tokens).alias("all"), *(F.sum(tokens * p[d]).alias(d) for d in targets)).first()
+    sums = docs.agg(F.sum(F.col("n_tokens").cast("double")).alias("all"),
+                    *(F.sum(tokens * p[d]).alias(d) for d in targets)).first()
     if not sums["all"]:
-        return rate
+        return drawn
     share = {d: t / sum(targets.values()) * sums["all"] for d, t in targets.items()}
     steps = dict.fromkeys(targets, 0.0)
     held = {d: sums[d] for d in targets}
     while True:
         error_now = max(abs(held[d] - share[d]) for d in targets) / sums["all"]
         if error_now < TOLERANCE or error is not None and error_now > 0.999 * error:
-            return rate
+            return rate * drawn
         error = error_now
         # Each domain's part of the gradient is scaled by its size, so that small domains move as fast as large ones.
         steps = {d: (share[d] - held[d]) / max(sums[d], 1e-9 * sums["all"]) for d in targets}

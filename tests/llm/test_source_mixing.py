@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from estatelake.llm.source_mixing import mix
+from estatelake.llm.source_mixing import TARGETS, mix
 from tests.llm.helpers import docs
 
 
@@ -29,6 +29,21 @@ def test_held_out_accuracy_and_shares(spark):
     assert min(r.rate for r in found.values()) >= 0
 
 
+def test_few_toxic_documents_are_held_back(spark):
+    # Made-up texts: every hundredth is full of stand-ins for insults.
+    rng = random.Random(7)
+    rows = []
+    for i in range(2000):
+        words = [f"w{rng.randrange(40)}" for _ in range(30)]
+        toxic = i % 100 == 0
+        rows.append((i, " ".join(words + ["insult", "slur", "insult"] * 3 * toxic), "toxic" if toxic else "clean"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mix(frame.select("doc_id", "text"), frame.where("doc_id < 1000").select("doc_id", "domain"), TARGETS)
+    rates = {r.doc_id: r.rate for r in out.collect()}
+    assert max(rates[i] for i in range(0, 2000, 100)) < 0.01
+    assert all(0.9 < rate < 1.1 for i, rate in rates.items() if i % 100)
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(0, "a"), (0, "b"), (None, "a"), (1, None), (2, "z")], "doc_id long, domain string")
     out = mix(docs(spark, [None, "", "x y"]), labels, {"a": 1, "b": 0}).orderBy("doc_id").collect()
