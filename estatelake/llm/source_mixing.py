@@ -1,6 +1,7 @@
 """Weigh documents so that each domain gets its share of the tokens, where membership in a domain is a probability.
 
-A naive Bayes classifier learns from labelled rows how likely a document belongs to each domain. Then every document
+A naive Bayes classifier learns from labelled rows how likely a document belongs to each domain. It goes by telling words
+and marks only, each with a weight of its own, so that a long text's many common words decide nothing. Then every document
 gets a rate, how often it is to be drawn, such that the expected tokens of each domain meet the targets: least squares
 under rates of 0 or more, by projected gradient descent. A step needs only one sum per domain over all documents.
 Domains with a target of 0 are held back: documents that more likely than not belong to them are never drawn.
@@ -17,9 +18,10 @@ from estatelake.llm.scratch import Scratch
 from estatelake.sources.tables import read_table
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
+SIGN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]"  # a word without punctuation, or one punctuation mark
 LABELLED_ROWS = 20_000  # the classifier learns from at most so many labelled rows, those with the smallest hash of the id
-CELLS = 1 << 15
-SURE = 4.0  # a cell counts if its share differs from the rest by so many standard errors
+SURE = 40.0  # a sign counts if its likelihood ratio statistic (chi-squared, one degree of freedom) exceeds this in a domain
+TELLING = 3.0  # and if its share of the domain's documents differs from its share of the others by this factor, as a log
 TOLERANCE = 1e-4
 TARGETS = {"clean": 1.0, "low_quality": 0.0, "toxic": 0.0}
 
@@ -28,37 +30,50 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
 
 
-def cell(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(CELLS)).cast("int")
+def with_signs(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by n_tokens and one row per sign: each different word and mark, and one for length and variety.
+
+    A text without words gives one row whose sign is null.
+    """
+    out = texts.withColumn("words", words_of(F.col("text"))).withColumn("n_tokens", F.size("words").cast("bigint"))
+    variety = F.floor(4 * F.size(F.array_distinct("words")) / F.col("n_tokens"))
+    shape = F.concat_ws(" ", F.lit("shape"), F.floor(F.log2(F.col("n_tokens") + 1)), variety)
+    signs = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SIGN), F.lit(0)))
+    out = out.withColumn("signs", F.when(F.col("n_tokens") > 0, F.array_append(signs, shape)))
+    return out.select(*(c for c in texts.columns if c != "text"), "n_tokens", F.explode_outer("signs").alias("sign"))
 
 
-def learn(labelled: DataFrame, domains: list[str]) -> tuple[dict[str, float], dict[str, list[float]]]:
-    """Log prior of each domain and its log weight in each cell, from rows of ``text`` and ``domain``."""
-    words = labelled.select("domain", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = {d: [0] * CELLS for d in domains}
-    for r in words.groupBy("domain", cell(F.col("word")).alias("cell")).count().collect():  # CELLS x domains at most
-        counts[r["domain"]][r["cell"]] = r["count"]
+def learn(labelled: DataFrame, domains: list[str]) -> tuple[dict[str, float], DataFrame]:
+    """Log odds of each domain for a text without any telling sign, and what each telling sign adds to them.
+
+    ``labelled`` has ``text`` and ``domain``. A sign counts once per document, however long.
+    """
     docs = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    docs = {d: docs.get(d, 0) for d in domains}
     rows = sum(docs.values())
-    totals = {d: sum(counts[d]) for d in domains}
-    weights = {}
+    signs = with_signs(labelled).where("sign is not null").groupBy("sign").agg(
+        F.count("*").alias("all"), F.struct(*(F.count_if(F.col("domain") == d).alias(d) for d in domains)).alias("in"))
+    telling, share = F.lit(False), {}
     for d in domains:
-        weights[d] = []
-        for i in range(CELLS):
-            own, rest = counts[d][i] + 0.5, sum(counts[x][i] for x in domains if x != d) + 0.5
-            ratio = math.log(own / (totals[d] + 1)) - math.log(rest / (sum(totals.values()) - totals[d] + 1))
-            weights[d].append(ratio if abs(ratio) > SURE * math.sqrt(1 / own + 1 / rest) else 0.0)
-    return {d: math.log((docs.get(d, 0) + 1) / (rows + len(domains))) for d in domains}, weights
+        own, rest = F.col("in")[d], F.col("all") - F.col("in")[d]
+        share[d] = (own + 0.5) / (docs[d] + 1)
+        ratio = F.log(share[d]) - F.log((rest + 0.5) / (rows - docs[d] + 1))
+        telling |= (F.abs(ratio) > TELLING) & (surprise(own, docs[d], rest, rows - docs[d]) > SURE)
+    signs = signs.where(telling)
+    absent = signs.agg(*(F.sum(F.log(1 - share[d])).alias(d) for d in domains)).first()
+    prior = {d: math.log((docs[d] + 1) / (rows + len(domains))) + (absent[d] or 0.0) for d in domains}
+    return prior, signs.select("sign", F.struct(*(F.log(share[d] / (1 - share[d])).alias(d) for d in domains)).alias("adds"))
 
 
-def log_odds(words: Column, prior: dict[str, float], weights: dict[str, list[float]]) -> Column:
-    """Log odds of each domain, up to a common term, from the words of a text."""
-    return F.struct(*((F.lit(prior[d]) + looked_up_sum(words, weights[d])).alias(d) for d in prior))
+def surprise(own: Column, own_docs: int, rest: Column, rest_docs: int) -> Column:
+    """Likelihood ratio statistic of a sign in ``own`` of ``own_docs`` documents and in ``rest`` of the ``rest_docs`` others."""
+    share = (own + rest) / F.lit(max(own_docs + rest_docs, 1))
 
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-def looked_up_sum(words: Column, weights: list[float]) -> Column:
-    table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
-    return F.aggregate(words, F.lit(0.0), lambda total, word: total + table[cell(word)])
+    return 2 * (part(own, own_docs * share) + part(own_docs - own, own_docs * (1 - share))
+                + part(rest, rest_docs * share) + part(rest_docs - rest, rest_docs * (1 - share)))
 
 
 def fit_rates(docs: DataFrame, targets: dict[str, float]) -> Column:
@@ -99,7 +114,7 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column
     ``p`` (probability of each domain) and ``rate``. A target that the documents cannot meet is met as nearly as rates
     of 0 or more allow.
 
-    Null and empty texts have no tokens; they get the domains' overall shares as probabilities and a rate by them.
+    Null and empty texts have no tokens; they get the probabilities of a text without telling words, and a rate by them.
     Labels of unknown domains, null ids and further labels of a row's id beyond the first by name are ignored.
     """
     domains = list(targets)
@@ -108,11 +123,13 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column
     known = labels.where(F.col("domain").isin(domains)).groupBy(F.col(id_column).alias("id")).agg(F.min("domain").alias("domain"))
     chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(labelled_rows)
     labelled = scratch.keep(texts.join(chosen, "id").select("text", "domain"))
-    prior, weights = learn(labelled, domains)
+    prior, signs = learn(labelled, domains)
+    signs = scratch.keep(signs)
 
-    words = texts.select("id", words_of(F.col("text")).alias("words"))
-    scored = words.select("id", F.size("words").cast("bigint").alias("n_tokens"),
-                          log_odds(F.col("words"), prior, weights).alias("s"))
+    # Ids may be null or occur twice, so rows are told apart by a number of their own.
+    found = with_signs(texts.withColumn("row", F.monotonically_increasing_id())).join(F.broadcast(signs), "sign", "left")
+    scored = found.groupBy("row", "id", "n_tokens").agg(F.struct(
+        *((F.coalesce(F.sum(F.col("adds")[d]), F.lit(0.0)) + prior[d]).alias(d) for d in domains)).alias("s"))
     top = F.greatest(*(F.col("s")[d] for d in domains)) if len(domains) > 1 else F.col("s")[domains[0]]
     scored = scored.withColumn("top", top)
     total = sum((F.exp(F.col("s")[d] - F.col("top")) for d in domains), F.lit(0.0))

@@ -44,6 +44,20 @@ def test_few_toxic_documents_are_held_back(spark):
     assert all(0.9 < rate < 1.1 for i, rate in rates.items() if i % 100)
 
 
+def test_rare_insults_tell_among_a_large_vocabulary(spark):
+    # Made-up texts: one toxic text in ten holds one stand-in for an insult among hundreds of words seen nowhere else.
+    rng = random.Random(8)
+    rows = []
+    for i in range(1200):
+        words = [f"w{rng.randrange(10**7)}" for _ in range(300)] + [f"c{rng.randrange(30)}" for _ in range(100)]
+        toxic = i % 10 == 0
+        rows.append((i, " ".join(words + [f"Insult{rng.randrange(4)}!"] * toxic), "toxic" if toxic else "clean"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mix(frame.select("doc_id", "text"), frame.where("doc_id < 800").select("doc_id", "domain"), TARGETS)
+    found = {r.doc_id for r in out.where("p.toxic > 0.5").collect()}
+    assert {i for i in found if i >= 800} == set(range(800, 1200, 10))
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(0, "a"), (0, "b"), (None, "a"), (1, None), (2, "z")], "doc_id long, domain string")
     out = mix(docs(spark, [None, "", "x y"]), labels, {"a": 1, "b": 0}).orderBy("doc_id").collect()
