@@ -38,13 +38,13 @@ class Leaves(HTMLParser):
         self.blocks: list[tuple[str, int, frozenset]] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.around: frozenset = frozenset()
+        self.around: frozenset | None = None  # of the block's first piece that is not white space
 
     def finish_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.blocks.append((text, self.linked, self.around))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.around = [], 0, None
 
     def close_element(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
@@ -82,7 +82,7 @@ class Leaves(HTMLParser):
         tag, features, unseen, links = self.open[-1]
         if unseen:
             return
-        if not self.parts:
+        if self.around is None and data.strip():
             self.around = features | {f"leaf {tag}"}
         self.parts.append(data)
         self.linked += len(data) if links else 0

@@ -25,6 +25,12 @@ def test_held_out_pages(spark):
     assert sum(r.article == " ".join(r.truth) for r in out) >= 59
 
 
+def test_block_that_begins_with_a_line_break():
+    texts, features = leaf_blocks("<nav class=menu>Home</nav><article><br>Old mill.</article>")
+    assert texts == ["Home", "Old mill."]
+    assert "in article" in features[1] and "in nav" not in features[1]
+
+
 def test_decoding_equals_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(40):
