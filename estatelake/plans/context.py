@@ -18,6 +18,7 @@ class JobContext:
     data_dir: str
     root: str = ""
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
+    hashed: dict[str, list[str]] = field(default_factory=dict)  # contents of input tables, read once per run
 
     def __post_init__(self) -> None:
         shared_dir(self.spark)  # makes sure reliable checkpoints have a shared folder

@@ -37,7 +37,10 @@ def contents(df: DataFrame) -> list[str]:
 
 
 def fingerprint(ctx: JobContext, inputs: list[str], params: dict) -> str:
-    parts = [[name, *contents(ctx.table(name))] for name in inputs]
+    for name in inputs:
+        if name not in ctx.hashed:
+            ctx.hashed[name] = contents(ctx.table(name))
+    parts = [[name, *ctx.hashed[name]] for name in inputs]
     return json.dumps({"inputs": parts, "code": code_version(), "params": params}, sort_keys=True)
 
 
