@@ -80,6 +80,14 @@ def fit_encoders(train: DataFrame) -> Encoders:
     )
 
 
+def blank_encoders(spark: SparkSession) -> Encoders:
+    """Encoders that have seen nothing. Which requests have unusable features does not depend on what was seen."""
+    empty = lambda schema: spark.createDataFrame([], schema)
+    return Encoders(location=empty("location string, encoded double"), location_type=empty("location_type string, encoded double"),
+                    compound=empty("compound string, encoded double"), frequency=empty("location string, train_rows bigint"),
+                    codes=empty("property_type string, code int"), global_mean=0.0, unknown_compound=0.0)
+
+
 def apply_encoders(df: DataFrame, enc: Encoders) -> DataFrame:
     """Add the 13 features (doubles) to rows with area, bedrooms, bathrooms, location,
     property_type, compound and is_ready. Unseen keys: location -> g and count 1,

@@ -1,11 +1,13 @@
-"""Monthly trend of unit prices per location."""
+"""Monthly trend of unit prices per location, and the market price at a given moment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.timeparts import utc_date
 from estatelake.operators.gold import price_per_sqm
+from estatelake.operators.lookups import join_lookups
 from estatelake.operators.quantiles import exact_quantiles
 from estatelake.operators.silver import classify_rows, to_silver
 from estatelake.sources.tables import LISTING_FIELDS
@@ -29,3 +31,17 @@ def monthly_unit_prices(records: DataFrame, aliases: DataFrame) -> DataFrame:
     return counts.join(medians, keys, "left").join(before, keys, "left").select(
         *keys, "listings", F.col("median").alias("median_price_per_sqm"),
         F.when(F.col("earlier") != 0, 100 * (F.col("median") - F.col("earlier")) / F.col("earlier")).alias("change_pct"))
+
+
+def price_at_request(requests: DataFrame, trends: DataFrame) -> DataFrame:
+    """Add to ``requests`` (location, received_at) the latest ended ``month`` with a median price there, and that median.
+
+    A location has few months, so they come as one sorted list per location; requests are never sorted by time, and those
+    for one crowded location may lie in any number of tasks.
+    """
+    known = trends.where("median_price_per_sqm is not null and location is not null").groupBy("location").agg(
+        F.array_sort(F.collect_list(F.struct("month", "median_price_per_sqm"))).alias("months"))
+    ended = F.filter("months", lambda m: F.add_months(m["month"], 1) <= utc_date(F.col("received_at")))
+    last = F.get(ended, F.size(ended) - 1)
+    return join_lookups(requests, [(known, ["location"])]).withColumn("last", last).select(
+        *requests.columns, "last.month", "last.median_price_per_sqm")
