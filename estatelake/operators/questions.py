@@ -65,14 +65,15 @@ def triage(questions: DataFrame, terms: DataFrame) -> DataFrame:
     return triage_rows(distinct_questions(questions), terms)
 
 
-def triage_rows(q: DataFrame, terms: DataFrame) -> DataFrame:
-    """Like :func:`triage` on rows already free of replays (used by the streaming job)."""
-    known = q.select("question_id", "query", *(lexicon(terms, kind).alias(f"_{kind}")
+def triage_rows(q: DataFrame, terms: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Like :func:`triage` on rows already free of replays (used by the streaming jobs). ``keep`` columns follow."""
+    keep = keep or []
+    known = q.select("question_id", "query", *keep, *(lexicon(terms, kind).alias(f"_{kind}")
                                                for kind in ("type", "location", "greeting")))
-    tagged = known.select("question_id", "query", "_greeting", type_tags(F.col("query"), F.col("_type")).alias("types"),
+    tagged = known.select("question_id", "query", "_greeting", *keep, type_tags(F.col("query"), F.col("_type")).alias("types"),
                           location_tags(F.col("query"), F.col("_location")).alias("locations"))
     return tagged.select("question_id", route(F.col("query"), F.col("types"), F.col("locations"), F.col("_greeting"))
-                         .alias("route"), "types", "locations")
+                         .alias("route"), "types", "locations", *keep)
 
 
 def explode_tags(triaged: DataFrame, col: str, name: str) -> DataFrame:
