@@ -3,7 +3,12 @@
 An item and a window of a document are embedded by the same random walk: at each step it notes the word it stands on
 and moves on or stays, as a random bit of step and word says. Few edits leave most notes equal, so edit distance turns
 into Hamming distance (the embedding of Chakraborty, Goldenberg and Koucký). Each repetition compares a sample of
-notes; enough repetitions reach the wanted recall. The edit distance of every match is then computed exactly.
+notes. How many repetitions reach the wanted recall is measured for each size of items, with copies that have as many
+edits as allowed. The edit distance of every match is then computed exactly.
+
+Two walks drift apart with every edit that they pass and meet again some steps later. Scattered edits thus leave most of
+the first notes equal, and edits in one place the notes of steps elsewhere, so repetitions take turns between the first
+steps and all of them.
 
 A window is walked only if it holds enough of the items' word pairs: an edit breaks at most two, so windows with fewer
 cannot be close to any item.
@@ -13,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -26,8 +32,11 @@ from estatelake.session import ship_code
 from estatelake.sources.tables import read_table
 
 EDIT_PERCENT = 20
-REPETITIONS = 12
+RECALL = 0.98
+MOST_REPETITIONS = 60
 NOTES = 2
+FIRST_STEPS = 20
+TRIALS = 1000
 ITEMS_AT_ONCE = 5000
 LEAK = "array<struct<item_id:bigint,first_word:bigint,edits:bigint>>"
 
@@ -43,13 +52,13 @@ class SizeClass:
     owners: list[np.ndarray]
 
 
-def walk(hashes: np.ndarray, starts: np.ndarray, width: int, repetition: int) -> np.ndarray:
-    """Hash of the notes that a repetition samples of the walk from each start."""
+def walk(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, repetition: int) -> np.ndarray:
+    """Hash of the notes that a repetition samples of the walk from each start; after ``width`` words or its end it notes 0."""
     rng = np.random.default_rng([width, repetition])
-    steps = 2 * width
+    steps = 2 * width if repetition % 2 else min(2 * width, FIRST_STEPS)
     sampled = set(rng.choice(steps, min(NOTES, steps), replace=False).tolist())
     salts = rng.integers(1, 2**63, steps, dtype=np.uint64)
-    at, end, out = starts.copy(), starts + width, np.zeros(len(starts), np.uint64)
+    at, end, out = starts.copy(), np.minimum(starts + width, ends), np.zeros(len(starts), np.uint64)
     for step in range(max(sampled) + 1):
         inside = at < end
         word = np.where(inside, hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
@@ -59,6 +68,33 @@ def walk(hashes: np.ndarray, starts: np.ndarray, width: int, repetition: int) ->
     return out
 
 
+@lru_cache(maxsize=1000)
+def repetitions(width: int, edits: int, recall: float = RECALL) -> int:
+    """Repetitions after which ``recall`` of random items of ``width`` words have met a copy with ``edits`` edits.
+
+    In one copy of four the edits follow each other.
+    """
+    rng = np.random.default_rng([width, edits])
+    size = 2 * width + 1
+    items = rng.integers(1, 2**63, (TRIALS, size), dtype=np.uint64)
+    copies = np.zeros_like(items)
+    for trial, (item, copy) in enumerate(zip(items, copies)):
+        kind = np.full(width, -1)
+        run = rng.integers(0, width - edits + 1) + np.arange(edits)
+        kind[run if trial % 4 == 0 else rng.choice(width, edits, replace=False)] = rng.integers(0, 3, edits)
+        other = rng.integers(1, 2**63, width, dtype=np.uint64)
+        # Left out, replaced, or followed by another word; what comes after the item stands behind the copy.
+        own = [w for i, k in enumerate(kind) for w in ((item[i],), (), (other[i],), (item[i], other[i]))[k + 1]]
+        copy[:] = np.concatenate([np.array(own, np.uint64), rng.integers(1, 2**63, size, dtype=np.uint64)])[:size]
+    starts = np.arange(TRIALS) * size
+    met = np.zeros(TRIALS, bool)
+    for done in range(MOST_REPETITIONS):
+        met |= walk(items.ravel(), starts, starts + width, width, done) == walk(copies.ravel(), starts, starts + size, width, done)
+        if met.mean() >= recall:
+            return done + 1
+    return MOST_REPETITIONS
+
+
 def edit_distances(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Edits between each item and the nearest beginning of its window; rows are padded with 0 and 1."""
     span = np.arange(windows.shape[1] + 1)
@@ -87,7 +123,8 @@ class Items:
             after = max(size + 1, size * 3 // 2)
             if len(own := np.flatnonzero((self.length >= size) & (self.length < after))):
                 width = int(self.length[own].min())
-                keys = [walk(self.hash, self.first[own], width, r) for r in range(REPETITIONS)]
+                rounds = repetitions(width, width * edit_percent // 100)
+                keys = [walk(self.hash, self.first[own], self.first[own] + width, width, r) for r in range(rounds)]
                 order = [np.argsort(k, kind="stable") for k in keys]
                 self.classes.append(SizeClass(width, int(self.edits[own].max()), own,
                                               [k[o] for k, o in zip(keys, order)], [own[o] for o in order]))
@@ -107,10 +144,9 @@ class Items:
             starts = np.arange(n)
             held = sums[np.minimum(starts + c.width + c.edits, ends) - 1] - sums[starts]
             starts = np.flatnonzero((held >= c.width - 1 - 2 * c.edits) & (ends - starts >= c.width - c.edits))
-            # A last word of each text keeps walks from running into the next one.
             pairs = []
-            for r in range(REPETITIONS if len(starts) else 0):
-                keys = walk(hashes, starts, c.width, r)
+            for r in range(len(c.keys) if len(starts) else 0):
+                keys = walk(hashes, starts, ends[starts], c.width, r)
                 a, b = np.searchsorted(c.keys[r], keys), np.searchsorted(c.keys[r], keys, "right")
                 hit = np.flatnonzero(b > a)
                 times = (b - a)[hit]
