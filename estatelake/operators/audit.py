@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelake.functions.json_text import read_object
 from estatelake.functions.numeric import round_ratio_2
 from estatelake.operators import api as api_ops
 from estatelake.operators import pages as page_ops
@@ -25,7 +26,7 @@ def page_status(web_pages: DataFrame) -> DataFrame:
     c = F.col("cards")
     lines_cards = F.size(F.filter(c, lambda x: (x["element"] == "article") & (F.size(x["lines"]) >= 3)))
     titled = F.size(F.filter(c, lambda x: F.exists(x["title_c"], lambda v: v.isNotNull())))
-    listings = F.from_json(F.col("next_data"), "struct<props:struct<pageProps:struct<searchResult:"
+    listings = read_object(F.col("next_data"), "struct<props:struct<pageProps:struct<searchResult:"
                            "struct<listings:array<string>>>>>")["props"]["pageProps"]["searchResult"]["listings"]
     non_empty = F.size(F.filter(listings, lambda e: F.coalesce(F.size(F.from_json(
         F.from_json(e, "struct<property:string>")["property"], "map<string,string>")) > 0, F.lit(False))))

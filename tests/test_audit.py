@@ -1,6 +1,7 @@
 import datetime as dt
 
 from estatelake.operators import audit
+from estatelake.operators.pages import embedded_rows, layout_facts
 
 PAGE = "page_id bigint, crawl_id string, page_no int, source string, url string, http_status int, fetched_at timestamp, html string"
 RESPONSE = "response_id bigint, crawl_id string, page_no int, page_size int, fetched_at timestamp, http_status int, body string"
@@ -30,6 +31,15 @@ def test_status_and_progress_of_small_crawls(spark):
         ("api", 1): ("ok", 2, True, 50.0), ("api", 2): ("bad_body", 0, True, 50.0), ("api", 3): ("empty", 0, True, 50.0)}
 
 
+def test_audit_and_extraction_read_the_same_json(spark):
+    whole = embedded(8, '{"property": {"title": "A"}}')
+    htmls = [whole, whole.replace("</script>", " and more</script>"), whole.replace("]}}}}", "]}}}")]
+    rows = spark.createDataFrame([(i, "p", i, "embedded", "u", 200, None, html) for i, html in enumerate(htmls)], PAGE)
+    got = {r.id: (r.status, r.items) for r in audit.page_status(rows).collect()}
+    assert got == {0: ("ok", 1), 1: ("empty", 0), 2: ("empty", 0)}
+    assert [r.page_id for r in embedded_rows(layout_facts(rows, "embedded")).collect()] == [0]
+
+
 def test_page_ranges_do_not_change_the_running_totals(spark):
     rows = [("page", i, crawl, None if i == 3 else i // 2, "empty" if i == 37 else "ok", i % 5, 90 if i in (8, 9) else None)
             for i in range(40) for crawl in ("a", None)]
