@@ -45,7 +45,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each document that is left the rate at which to draw it, also one without text."""
-    return mix(docs, label_domains(read_table(spark, data_dir, "labels")), TARGETS)
+    return mix(docs, label_domains(read_table(spark, data_dir, "labels"), docs), TARGETS)
 
 
 def packed(docs: DataFrame) -> DataFrame:

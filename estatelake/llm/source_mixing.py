@@ -1,10 +1,12 @@
 """Weigh documents so that each domain gets its share of the tokens, where membership in a domain is a probability.
 
 A naive Bayes classifier learns from labelled rows how likely a document belongs to each domain. It goes by telling words
-and marks only, each with a weight of its own, so that a long text's many common words decide nothing. Then every document
-gets a rate, how often it is to be drawn, such that the expected tokens of each domain meet the targets: least squares
-under rates of 0 or more, by projected gradient descent. A step needs only one sum per domain over all documents.
-Domains with a target of 0 are held back: documents that more likely than not belong to them are never drawn.
+and marks only, each with a weight of its own, so that a long text's many common words decide nothing. A domain may join
+several traits, as in ``clean/de``: each trait is learnt from its own labels, and their probabilities are multiplied.
+
+Then every document gets a rate, how often it is to be drawn, such that the expected tokens of each domain meet the
+targets: least squares under rates of 0 or more, by projected gradient descent. A step needs only one sum per domain over
+all documents. Domains with a target of 0 take part like the others, which holds their documents back.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from estatelake.sources.tables import read_table
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SIGN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]"  # a word without punctuation, or one punctuation mark
 LABELLED_ROWS = 20_000  # the classifier learns from at most so many labelled rows, those with the smallest hash of the id
-SURE = 40.0  # a sign counts if its likelihood ratio statistic (chi-squared, one degree of freedom) exceeds this in a domain
-TELLING = 3.0  # and if its share of the domain's documents differs from its share of the others by this factor, as a log
-TOLERANCE = 1e-4
-TARGETS = {"clean": 1.0, "low_quality": 0.0, "toxic": 0.0}
+SURE = 40.0  # a sign counts if its likelihood ratio statistic (chi-squared, one degree of freedom) exceeds this for a value
+TELLING = 3.0  # and if its share of the value's documents differs from its share of the others by this factor, as a log
+TOLERANCE = 1e-8  # descent ends when the squared error, as a share of all tokens, is below this
+GAIN = 0.05  # or when a step lowers it by less than this part
+# Clean text only, with the smaller languages drawn more often than they occur.
+TARGETS = {"clean/en": 0.55, "clean/de": 0.15, "clean/fr": 0.15, "clean/es": 0.15, "low_quality": 0.0, "toxic": 0.0}
 
 
 def words_of(text: Column) -> Column:
@@ -43,26 +47,28 @@ def with_signs(texts: DataFrame) -> DataFrame:
     return out.select(*(c for c in texts.columns if c != "text"), "n_tokens", F.explode_outer("signs").alias("sign"))
 
 
-def learn(labelled: DataFrame, domains: list[str]) -> tuple[dict[str, float], DataFrame]:
-    """Log odds of each domain for a text without any telling sign, and what each telling sign adds to them.
+def learn(labelled: DataFrame, trait: str, values: list[str]) -> tuple[dict[str, float], DataFrame]:
+    """Log odds of each value of a trait for a text without any telling sign, and what each telling sign adds to them.
 
-    ``labelled`` has ``text`` and ``domain``. A sign counts once per document, however long.
+    ``labelled`` has ``sign`` and the trait's column, one row per document and sign. A sign counts once, however long
+    the document.
     """
-    docs = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
-    docs = {d: docs.get(d, 0) for d in domains}
+    own = labelled.where(F.col(trait).isin(values))
+    docs = {r[trait]: r["n"] for r in own.groupBy(trait).agg(F.count_distinct("row").alias("n")).collect()}
+    docs = {v: docs.get(v, 0) for v in values}
     rows = sum(docs.values())
-    signs = with_signs(labelled).where("sign is not null").groupBy("sign").agg(
-        F.count("*").alias("all"), F.struct(*(F.count_if(F.col("domain") == d).alias(d) for d in domains)).alias("in"))
+    signs = own.where("sign is not null").groupBy("sign").agg(
+        F.count("*").alias("all"), F.struct(*(F.count_if(F.col(trait) == v).alias(v) for v in values)).alias("in"))
     telling, share = F.lit(False), {}
-    for d in domains:
-        own, rest = F.col("in")[d], F.col("all") - F.col("in")[d]
-        share[d] = (own + 0.5) / (docs[d] + 1)
-        ratio = F.log(share[d]) - F.log((rest + 0.5) / (rows - docs[d] + 1))
-        telling |= (F.abs(ratio) > TELLING) & (surprise(own, docs[d], rest, rows - docs[d]) > SURE)
+    for v in values:
+        inside, rest = F.col("in")[v], F.col("all") - F.col("in")[v]
+        share[v] = (inside + 0.5) / (docs[v] + 1)
+        ratio = F.log(share[v]) - F.log((rest + 0.5) / (rows - docs[v] + 1))
+        telling |= (F.abs(ratio) > TELLING) & (surprise(inside, docs[v], rest, rows - docs[v]) > SURE)
     signs = signs.where(telling)
-    absent = signs.agg(*(F.sum(F.log(1 - share[d])).alias(d) for d in domains)).first()
-    prior = {d: math.log((docs[d] + 1) / (rows + len(domains))) + (absent[d] or 0.0) for d in domains}
-    return prior, signs.select("sign", F.struct(*(F.log(share[d] / (1 - share[d])).alias(d) for d in domains)).alias("adds"))
+    absent = signs.agg(*(F.sum(F.log(1 - share[v])).alias(v) for v in values)).first()
+    prior = {v: math.log((docs[v] + 1) / (rows + len(values))) + (absent[v] or 0.0) for v in values}
+    return prior, signs.select("sign", F.struct(*(F.log(share[v] / (1 - share[v])).alias(v) for v in values)).alias(trait))
 
 
 def surprise(own: Column, own_docs: int, rest: Column, rest_docs: int) -> Column:
@@ -79,75 +85,83 @@ def surprise(own: Column, own_docs: int, rest: Column, rest_docs: int) -> Column
 def fit_rates(docs: DataFrame, targets: dict[str, float]) -> Column:
     """Rates of 0 or more that bring ``sum(rate * n_tokens * p[domain])`` nearest to the targets' shares of all tokens.
 
-    Documents of domains with a target of 0 get rate 0; the other domains share the tokens.
+    Errors are squared and divided by the domain's size, so that small domains move as fast as large ones. All rates
+    begin at 1, and descent ends when it gains little: going on would take clean documents out for the last traces of
+    an unwanted domain.
     """
-    p = F.col("p")
-    unwanted = sum((p[d] for d, t in targets.items() if t == 0), F.lit(0.0))
-    targets = {d: t for d, t in targets.items() if t > 0}
-    drawn = (unwanted <= 0.5).cast("double")
-    tokens = F.col("n_tokens") * drawn
-    rate, error = F.lit(1.0), None
-    sums = docs.agg(F.sum(F.col("n_tokens").cast("double")).alias("all"),
-                    *(F.sum(tokens * p[d]).alias(d) for d in targets)).first()
-    if not sums["all"]:
-        return drawn
-    share = {d: t / sum(targets.values()) * sums["all"] for d, t in targets.items()}
-    steps = dict.fromkeys(targets, 0.0)
-    held = {d: sums[d] for d in targets}
+    p, rate = F.col("p"), F.lit(1.0)
+
+    def tokens(rate: Column) -> list[Column]:
+        return [F.sum(rate * F.col("n_tokens") * p[d]).alias(d) for d in targets]
+
+    sizes = docs.agg(*tokens(rate)).first()
+    total = sum(sizes[d] or 0.0 for d in targets)
+    if not total or not sum(targets.values()):
+        return F.lit(1.0 if sum(targets.values()) else 0.0)
+    wanted = {d: t / sum(targets.values()) * total for d, t in targets.items()}
+    size = {d: max(sizes[d], 1e-9 * total) for d in targets}
+    held, best, error = sizes, rate, math.inf
     while True:
-        error_now = max(abs(held[d] - share[d]) for d in targets) / sums["all"]
-        if error_now < TOLERANCE or error is not None and error_now > 0.999 * error:
-            return rate * drawn
-        error = error_now
-        # Each domain's part of the gradient is scaled by its size, so that small domains move as fast as large ones.
-        steps = {d: (share[d] - held[d]) / max(sums[d], 1e-9 * sums["all"]) for d in targets}
-        rate = F.greatest(F.lit(0.0), rate + sum((p[d] * steps[d] for d in targets), F.lit(0.0)))
-        row = docs.agg(*(F.sum(rate * tokens * p[d]).alias(d) for d in targets)).first()
-        held = {d: row[d] for d in targets}
+        now = sum((held[d] - wanted[d]) ** 2 / size[d] for d in targets) / total
+        if now < error:
+            best = rate
+        if now < TOLERANCE or now > (1 - GAIN) * error:
+            return best
+        error = now
+        step = sum((p[d] * ((wanted[d] - held[d]) / size[d]) for d in targets), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), rate + step)
+        held = docs.agg(*tokens(rate)).first()
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
         text_column: str = "text", labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """Give every document a rate such that the domains' expected shares of all tokens meet ``targets``.
 
-    ``labels`` has id and ``domain``, one of the targets' names. Returns one row per document: id, n_tokens (words),
-    ``p`` (probability of each domain) and ``rate``. A target that the documents cannot meet is met as nearly as rates
-    of 0 or more allow.
+    ``labels`` has the id and one column per trait. A target's name is a value of the first trait, or values of the
+    first, second and further traits joined by ``/``; together the names must cover each case once. Returns one row per
+    document: id, n_tokens (words), ``p`` (probability of each domain) and ``rate``. A target that the documents cannot
+    meet is met as nearly as rates of 0 or more allow.
 
     Null and empty texts have no tokens; they get the probabilities of a text without telling words, and a rate by them.
-    Labels of unknown domains, null ids and further labels of a row's id beyond the first by name are ignored.
+    Null and unknown values of a trait, null ids and further labels of a row's id beyond the first in order are ignored.
     """
-    domains = list(targets)
+    traits = [c for c in labels.columns if c != id_column]
+    parts = {d: dict(zip(traits, d.split("/"))) for d in targets}
+    values = {t: sorted({own[t] for own in parts.values() if t in own}) for t in traits}
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    known = labels.where(F.col("domain").isin(domains)).groupBy(F.col(id_column).alias("id")).agg(F.min("domain").alias("domain"))
+    known = labels.where(F.col(traits[0]).isin(values[traits[0]])).groupBy(F.col(id_column).alias("id")).agg(
+        F.min(F.struct(*traits)).alias("traits"))
     chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(labelled_rows)
-    labelled = scratch.keep(texts.join(chosen, "id").select("text", "domain"))
-    prior, signs = learn(labelled, domains)
+    # No more than ``labelled_rows`` ids are sent to all tasks.
+    labelled = texts.join(F.broadcast(chosen), "id").select(F.monotonically_increasing_id().alias("row"), "text", "traits.*")
+    labelled = scratch.keep(with_signs(labelled))
+    prior, signs = {}, None
+    for t in traits:
+        prior[t], own = learn(labelled, t, values[t])
+        signs = own if signs is None else signs.join(own, "sign", "full")
     signs = scratch.keep(signs)
 
     # Ids may be null or occur twice, so rows are told apart by a number of their own.
     found = with_signs(texts.withColumn("row", F.monotonically_increasing_id())).join(F.broadcast(signs), "sign", "left")
-    scored = found.groupBy("row", "id", "n_tokens").agg(F.struct(
-        *((F.coalesce(F.sum(F.col("adds")[d]), F.lit(0.0)) + prior[d]).alias(d) for d in domains)).alias("s"))
-    top = F.greatest(*(F.col("s")[d] for d in domains)) if len(domains) > 1 else F.col("s")[domains[0]]
-    scored = scored.withColumn("top", top)
-    total = sum((F.exp(F.col("s")[d] - F.col("top")) for d in domains), F.lit(0.0))
-    scored = scratch.keep(scored.withColumn("total", total).select("id", "n_tokens", F.struct(
-        *((F.exp(F.col("s")[d] - F.col("top")) / F.col("total")).alias(d) for d in domains)).alias("p")))
+    scored = found.groupBy("row", "id", "n_tokens").agg(*(F.struct(
+        *((F.coalesce(F.sum(F.col(t)[v]), F.lit(0.0)) + prior[t][v]).alias(v) for v in values[t])).alias(t) for t in traits))
+    chance = {t: {v: 1 / sum((F.exp(F.col(t)[w] - F.col(t)[v]) for w in values[t]), F.lit(0.0)) for v in values[t]} for t in traits}
+    scored = scratch.keep(scored.select("id", "n_tokens", F.struct(
+        *(math.prod((chance[t][v] for t, v in own.items()), start=F.lit(1.0)).alias(d) for d, own in parts.items())).alias("p")))
     out = scored.select(F.col("id").alias(id_column), "n_tokens", "p", fit_rates(scored, targets).alias("rate")).checkpoint()
     scratch.clear()
     return out
 
 
-def label_domains(labels: DataFrame) -> DataFrame:
-    """Domains of documents labelled for quality and toxicity; rows without both labels have none."""
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(
+def label_domains(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """Condition and language of labelled documents; rows without both labels have no condition."""
+    condition = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(
         (F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
-    return labels.select("doc_id", domain.alias("domain"))
+    return labels.select("doc_id", condition.alias("condition")).join(docs.select("doc_id", "lang"), "doc_id")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling rates that bring clean, low-quality and toxic text to their target shares."""
-    labels = label_domains(read_table(spark, data_dir, "labels"))
-    return mix(read_table(spark, data_dir, "documents"), labels, TARGETS)
+    """Sampling rates that leave out low-quality and toxic text and bring each language to its target share."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix(docs, label_domains(read_table(spark, data_dir, "labels"), docs), TARGETS)
