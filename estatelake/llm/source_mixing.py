@@ -22,7 +22,7 @@ from estatelake.sources.tables import read_table
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SIGN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]"  # a word without punctuation, or one punctuation mark
 LABELLED_ROWS = 20_000  # the classifier learns from at most so many labelled rows, those with the smallest hash of the id
-SURE = 40.0  # a sign counts if its likelihood ratio statistic (chi-squared, one degree of freedom) exceeds this for a value
+SURE = 25.0  # a sign counts if its likelihood ratio statistic (chi-squared, one degree of freedom) exceeds this for a value
 TELLING = 3.0  # and if its share of the value's documents differs from its share of the others by this factor, as a log
 TOLERANCE = 1e-8  # descent ends when the squared error, as a share of all tokens, is below this
 GAIN = 0.05  # or when a step lowers it by less than this part
