@@ -25,6 +25,7 @@ LABELLED_PAGES = 2000  # the field is fitted to at most so many labelled pages
 UNSEEN = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+P_BOUNDS = {"applet", "button", "caption", "marquee", "object", "table", "td", "template", "th"}  # a new <p> in these closes none outside
 NAME = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
@@ -34,7 +35,8 @@ class Leaves(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset, int, int]] = [("", frozenset(), 0, 0)]  # tag, features, unseen, links
+        # Open elements: tag, features, how many of them are unseen, how many are links, whether a <p> is there to close
+        self.open: list[tuple[str, frozenset, int, int, bool]] = [("", frozenset(), 0, 0, False)]
         self.blocks: list[tuple[str, int, frozenset]] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -63,23 +65,24 @@ class Leaves(HTMLParser):
             self.finish_block()
         if tag == "body" and self.open[-1][2]:
             self.close_element("head")
-        if tag in CLOSES_P and any(x[0] == "p" for x in self.open[-6:]):
+        if tag in CLOSES_P and self.open[-1][4]:
             self.close_element("p")
         if tag == "li" and self.open[-1][0] == "li":
             self.close_element("li")
-        _, features, unseen, links = self.open[-1]
+        _, features, unseen, links, paragraph = self.open[-1]
         own = {f"in {tag}"} if tag not in INLINE else set()
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 own |= {f"named {x}" for x in NAME.findall(value.lower())}
         features = features if own <= features else features | own
-        self.open.append((tag, features, unseen + (tag in UNSEEN), links + (tag == "a")))
+        paragraph = tag == "p" or paragraph and tag not in P_BOUNDS
+        self.open.append((tag, features, unseen + (tag in UNSEEN), links + (tag == "a"), paragraph))
 
     def handle_endtag(self, tag: str) -> None:
         self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
-        tag, features, unseen, links = self.open[-1]
+        tag, features, unseen, links, _ = self.open[-1]
         if unseen:
             return
         if self.around is None and data.strip():

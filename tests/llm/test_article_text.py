@@ -47,3 +47,11 @@ def test_blocks_and_odd_pages(spark):
     field = Field({"in p": 1.0}, np.zeros((2, 2)))
     frame = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x"), (3, "<p>x")], "page_id long, html string")
     assert [r.article for r in extract_articles(frame, field).collect()] == ["", "", "x", "x"]
+
+
+def test_open_paragraph_ends_however_deep():
+    deep = "<b><i><u><em><strong><span><small>"
+    _, features = leaf_blocks(f"<body><p class=notice>{deep}one<div>two</div><table><tr><td><p>three<p>four</table>")
+    assert ["named notice" in own for own in features] == [True, False, False, False]
+    texts, features = leaf_blocks("<p>a<table><tr><td><p>b</td></tr></table>")
+    assert texts == ["a", "b"] and "in td" in features[1]
