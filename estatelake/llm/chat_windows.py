@@ -1,8 +1,8 @@
 """Format conversations as training texts of a limited number of tokens.
 
-Running sums of the turns' tokens cut a conversation into spans of whole turns. Each window has the system turn, the
-last turns of the span before as history, and its own span. Only assistant turns of its own span are targets, so each
-is learnt once.
+Running sums of the turns' tokens cut a conversation into spans of whole turns. Each window has the system turn, as
+many of the turns before its span as there is room for, as history, and its own span. Only assistant turns of its own
+span are targets, so each is learnt once.
 
 A turn reads ``<|role|>text<|end|>``. Inside roles and texts, backslash, ``<`` and ``|`` are written as ``\\b``, ``\\l``
 and ``\\p``, so nothing that a user typed can be taken for a marker, and the text can be read back as it was.
@@ -34,11 +34,12 @@ def unescaped(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
-    """Format conversations (conv_id, turn, role, text) into windows of about ``budget`` tokens.
+    """Format conversations (conv_id, turn, role, text) into windows of at most ``budget`` tokens, the system turn included.
 
-    Returns one row per window: conv_id, window (from 0), text, repeated (how many turns at its start stand in an
+    Returns one row per window: conv_id, window (in order, from 0, with gaps), text, repeated (how many turns at its start stand in an
     earlier window too) and targets: start and length, in characters of ``text``, of what is to be learnt.
-    A token counts as four bytes. Turns are never cut, so one longer than half the budget makes a longer window.
+    A token counts as four bytes. Turns are never cut: one that does not fit beside the system turn makes a longer window
+    of its own. History takes at most ``history`` tokens, and half of what the system turn leaves.
 
     Null roles and texts count as empty. Turns that share a number are ordered by role and text; repeated rows are
     turns of their own; a null number comes first and a null conv_id is a conversation. Other columns are ignored.
@@ -50,20 +51,32 @@ def format_chats(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = H
             F.lit("<|"), escaped(F.col("role")), F.lit("|>"), escaped(F.col("text")), F.lit(END)).alias("turn_text"))
     rows = rows.withColumn("tokens", F.ceil(F.octet_length("turn_text") / BYTES_PER_TOKEN))
     system = (F.col("place") == 1) & (F.col("role") == "system")
-    span = max(1, (budget - history) // 2)
     running = W.partitionBy("conv_id").orderBy("place")
     rows = rows.withColumn("end", F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(running))
     rows = rows.withColumn("start", F.when(system, F.col("end")).otherwise(F.col("end") - F.col("tokens")))
-    rows = rows.withColumn("window", F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / span))
-
-    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("from"))
-    last = F.floor((F.col("start") + history) / span) + 1
-    later = rows.where(~system & (last > F.col("window"))).withColumn(
-        "window", F.explode(F.sequence(F.col("window") + 1, last))).alias("t").join(
-        windows.alias("w"), F.col("t.conv_id").eqNullSafe(F.col("w.conv_id")) & (F.col("t.window") == F.col("w.window")))
-    later = later.where(F.col("from") - F.col("start") <= history).select("t.*")
+    # What the system turn leaves is divided into a span of own turns and some slack, for history or for a first turn that
+    # began in the span before. Where such a turn is longer than the slack, it gets a window of its own.
+    free = F.greatest(F.lit(budget) - F.sum(F.when(system, F.col("tokens")).otherwise(0)).over(running), F.lit(2))
+    rows = rows.withColumn("free", free).withColumn("slack", F.least(F.lit(history), F.floor(F.col("free") / 2)))
+    rows = rows.withColumn("span", F.col("free") - F.col("slack"))
+    number = F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / F.col("span"))
+    early = number * F.col("span") - F.col("start")
+    rows = rows.withColumn("window", 2 * number + F.when(early > F.col("slack"), 0).otherwise(1))
+    rows = rows.withColumn("window", F.when(system, F.lit(None)).otherwise(F.col("window")))
+    rows = rows.withColumn("window", F.coalesce("window", F.lead("window").over(running), F.lit(0)))
+
+    own = F.sum(F.when(system, 0).otherwise(F.col("tokens")))
+    windows = rows.groupBy("conv_id", "window", "free", "slack", "span").agg(F.min("start").alias("from"), own.alias("own"))
+    windows = windows.withColumn("room", F.least("slack", F.col("free") - F.col("own")))
+    # A turn can be history of windows that begin within the slack after it: it is sent to the spans where these begin.
+    reached = F.sequence(F.floor(F.col("start") / F.col("span")), F.floor((F.col("start") + F.col("slack")) / F.col("span")))
+    later = rows.where(~system).select("conv_id", "place", "role", "turn_text", "start", F.explode(reached).alias("near")).alias("t").join(
+        windows.withColumn("near", F.floor(F.col("from") / F.col("span"))).alias("w"),
+        F.col("t.conv_id").eqNullSafe(F.col("w.conv_id")) & (F.col("t.near") == F.col("w.near"))
+        & (F.col("from") > F.col("start")) & (F.col("from") - F.col("start") <= F.col("room")))
+    later = later.select("w.conv_id", "window", "place", "role", "turn_text")
     first = rows.where(system).select("conv_id", "place", "role", "turn_text").alias("s")
-    heads = windows.where("window > 0").alias("w").join(first, F.col("s.conv_id").eqNullSafe(F.col("w.conv_id"))).select(
+    heads = windows.where("from > 0").alias("w").join(first, F.col("s.conv_id").eqNullSafe(F.col("w.conv_id"))).select(
         "w.conv_id", "w.window", "place", "role", "turn_text", F.lit(True).alias("again"))
     columns = ["conv_id", "window", "place", "role", "turn_text"]
     placed = rows.select(*columns, F.lit(False).alias("again")).unionByName(

@@ -33,6 +33,25 @@ def test_round_trip_and_budget(spark):
     assert all(w.text.startswith("<|system|>") for w in windows.collect() if w.conv_id in system)
 
 
+def test_windows_keep_the_budget_and_fill_it(spark):
+    # The chats are made up for the test: short turns, with no, a short and a long system turn, and some long turns.
+    rng = random.Random(7)
+    rows = []
+    for conv in range(60):
+        for turn in range(rng.randrange(100, 200)):
+            system = turn == 0 and conv % 3
+            size = (conv % 3) * 2000 if system else rng.randrange(4000) if conv >= 30 and turn % 10 == 0 else rng.randrange(200)
+            rows.append((conv, turn, "system" if system else rng.choice(["user", "assistant"]), "x" * size))
+    windows = format_chats(spark.createDataFrame(rows, TURNS), budget=2048, history=512).collect()
+    tokens = lambda text: sum(-(-(len(t) + 7) // 4) for t in text.split("<|end|>")[:-1])
+    last = {}
+    for w in windows:
+        last[w.conv_id] = max(last.get(w.conv_id, 0), w.window)
+    assert max(tokens(w.text) for w in windows) <= 2048
+    full = [tokens(w.text) / 2048 for w in windows if w.conv_id < 30 and w.window < last[w.conv_id]]
+    assert sum(full) / len(full) > 0.8
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, 0, "user", "x"), (1, 0, "user", "x")]
     out = {r.conv_id: r.n_turns for r in read_back(format_chats(spark.createDataFrame(rows, TURNS))).collect()}
