@@ -17,10 +17,8 @@ from pyspark.sql import types as T
 from estatelake.session import ship_code
 from estatelake.sources.tables import read_table
 
-# Sentences of public licences and their usual notices, by name.
+# Sentences of public licences, by name.
 SENTENCES = {
-    "mit-notice": "Released under the MIT License",
-    "mit-licensed": "Licensed under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                  "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -28,49 +26,93 @@ SENTENCES = {
                  "subject to the following conditions",
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or "
                      "substantial portions of the Software",
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                     "in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                 "or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
                     "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and "
                   "the following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                  "the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
-    "cc-by-notice": "Licensed under CC BY 4.0",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
+    "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                     "copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "CC0 1.0 Universal",
     "reserved": "All rights reserved",
 }
 # Licence and the sentences that stand for it, in this order. Earlier rules win where several start at one sentence.
 RULES = [
-    ("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-notice"]), ("MIT", ["mit-licensed"]),
-    ("Apache-2.0", ["apache-grant", "apache-copy"]), ("Apache-2.0", ["apache-grant"]), ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]), ("GPL-3.0-only", ["gpl3-notice"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-names"]), ("BSD-2-Clause", ["bsd-grant", "bsd-source"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]), ("CC-BY-4.0", ["cc-by-notice"]),
-    ("proprietary", ["reserved"]),
+    ("MIT", ["mit-grant", "mit-condition"]), ("Apache-2.0", ["apache-grant", "apache-copy"]), ("Apache-2.0", ["apache-grant"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-names"]), ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source"]), ("MPL-2.0", ["mpl-grant"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]), ("Unlicense", ["unlicense-grant"]), ("CC0-1.0", ["cc0-title"]), ("proprietary", ["reserved"]),
 ]
+# How notices call the licences, by SPDX identifier.
+TITLES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "Unlicense": ["Unlicense"], "0BSD": ["Zero-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU GPL v2"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3"],
+    "AGPL-3.0-only": ["GNU Affero General Public License, version 3"],
+    "CC0-1.0": ["CC0 1.0"], "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+NOTICES = ["Released under", "Licensed under", "Distributed under", "Available under", "This work is licensed under",
+           "This project is licensed under", "This software is licensed under", "This software is released under"]
+for licence, titles in TITLES.items():
+    said = {f"{notice} {the}{title}" for notice in NOTICES for the in ("", "the ") for title in titles}
+    for number, sentence in enumerate(sorted(said | {f"SPDX-License-Identifier: {licence}"})):
+        SENTENCES[f"{licence} notice {number}"] = sentence
+        RULES.append((licence, [f"{licence} notice {number}"]))
+# The GNU licences share one wording; "only" where no later version is allowed.
+for kind, version, licence in (("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"),
+                               ("Lesser ", "3", "LGPL-3.0"), ("Affero ", "3", "AGPL-3.0")):
+    SENTENCES[f"SPDX {licence}-or-later"] = f"SPDX-License-Identifier: {licence}-or-later"
+    RULES.append((f"{licence}-or-later", [f"SPDX {licence}-or-later"]))
+    for what in ("program", "library", "software"):
+        grant = (f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+                 "General Public License as published by the Free Software Foundation, ")
+        name = f"{licence} {what}"
+        SENTENCES[f"{name} later"] = f"{grant}either version {version} of the License, or (at your option) any later version"
+        SENTENCES[f"{name} only"] = f"{grant}version {version} of the License"
+        RULES += [(f"{licence}-or-later", [f"{name} later", "gpl-warranty"]), (f"{licence}-or-later", [f"{name} later"]),
+                  (f"{licence}-only", [f"{name} only", "gpl-warranty"]), (f"{licence}-only", [f"{name} only"])]
 # One of these is in each of SENTENCES, so texts without any need no closer look.
-SIGNS = re.compile("licen[sc]e|permission|copyright|redistribut|rights reserved|warranty", re.I)
+SIGNS = re.compile(r"licen[sc]e|permission|redistribut|rights\s+reserved|warranty|public\s+domain|cc0|"
+                   r"(?:released|available|distributed)\s+under", re.I)
 WORD = re.compile(r"\w+(?:\.\d+)*")
 FOUND = T.ArrayType(T.StructType([T.StructField("licence", T.StringType()), T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
 
 
-def normalised(sentence: str) -> str:
-    return " ".join(WORD.findall(sentence.lower()))
+def normalised(sentence: str) -> list[str]:
+    """Words in lower case and American spelling, without punctuation."""
+    return WORD.findall(sentence.lower().replace("licence", "license"))
 
 
-NAMES = {normalised(text): name for name, text in SENTENCES.items()}
+NAMES = {" ".join(normalised(text)): name for name, text in SENTENCES.items()}
 LONGEST = max(len(x.split()) for x in NAMES)
+RULES_FROM = {first: [rule for rule in RULES if rule[1][0] == first] for first in {names[0] for _, names in RULES}}
 
 
 def known_sentences(text: str) -> list[tuple[str, int, int]]:
@@ -83,7 +125,7 @@ def known_sentences(text: str) -> list[tuple[str, int, int]]:
     for cut in re.finditer(r"(?<=[.:;!?])\s+|\n", text):
         pieces.append((at, cut.start()))
         at = cut.end()
-    pieces = [(a, b, WORD.findall(text[a:b].lower())) for a, b in [*pieces, (at, len(text))]]
+    pieces = [(a, b, normalised(text[a:b])) for a, b in [*pieces, (at, len(text))]]
     out, i = [], 0
     while i < len(pieces):
         words, best = [], None
@@ -105,7 +147,7 @@ def licences_in(text: str) -> list[dict]:
         return []
     said, out, i = known_sentences(text), [], 0
     while i < len(said):
-        for licence, names in RULES:
+        for licence, names in RULES_FROM.get(said[i][0], []):
             if [x[0] for x in said[i : i + len(names)]] == names:
                 out.append({"licence": licence, "start": said[i][1], "end": said[i + len(names) - 1][2]})
                 i += len(names) - 1
