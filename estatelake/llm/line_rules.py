@@ -1,11 +1,12 @@
 """Clean documents line by line, then reject those that lose too much.
 
-Each line is judged by itself: does it read as prose, or as shouting, a navigation bar, decoration or a stuck key?
-Lines that fail go. A document is kept if enough of its words stay.
+Does a line read as prose, or as shouting, a navigation bar, a menu, a notice, decoration or a stuck key? Lines that fail
+go. A document is kept if enough of its words stay.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,30 @@ LOST_PERCENT = 50
 SYMBOL_PERCENT = 15  # ... holds one of SYMBOLS, as decoration and navigation bars do,
 SHOUT_PERCENT = 30  # ... ends in "!!",
 STUCK_PERCENT = 40  # ... equals the word before it,
-BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
-               "click here", "sign up", "subscribe to our newsletter", "enable javascript", "skip to content")
-BOILERPLATE_WORDS = 12  # ... or the line is no longer than this and says one of BOILERPLATE.
+NOTICE_WORDS = 30  # ... or the line is no longer than this and matches a rule of NOTICES,
+BAR_WORDS = 3  # ... has separators that stand alone, at least two, with no more than so many words to each,
+CAPITAL_WORDS = 4  # ... has at least so many words and no small letters,
+MENU_LINES, MENU_WORDS = 4, 2  # ... or stands among so many lines in a row that have no more than so many words and no end mark.
+SEPARATOR = re.compile(r"(?:^|\s)[|/·•»›>→–—](?=\s|$)")
+END_MARKS = b".!?:;,"
+# What notices and links say, in English, German, French and Spanish. A line of links says little else, so these rules
+# take the whole line; notices are known by their words. They are matched in lower case.
+NOTICES = re.compile("|".join([
+    r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    r"^\W*(?:copyright\b|©|\(c\)\s*\d{4})",
+    r"(?:cookie|privacy) policy|terms of (?:use|service)|datenschutzerklärung|nutzungsbedingungen|allgemeine geschäftsbedingungen",
+    r"politique de confidentialité|conditions d['’]utilisation|política de (?:privacidad|cookies)|términos (?:de uso|y condiciones)",
+    r"\b(?:we|this (?:web)?site|our (?:web)?site) uses? cookies|\baccept (?:all )?cookies|verwende[nt] (?:\w+ )?cookies",
+    r"cookies (?:akzeptieren|zulassen)|utilis(?:e|ons) des cookies|accepter les cookies|utiliza(?:mos)? cookies|aceptar (?:las )?cookies",
+    r"click here|sign up (?:now|today|for|to)|subscribe to our newsletter|enable javascript|skip to (?:main )?content",
+    r"newsletter abonnieren|zum inhalt springen|abonnez-vous à|aller au contenu|suscríbete a|saltar al contenido",
+    r"^\W*(?:read|learn|show|see|view) (?:more|all)\W*$|^\W*(?:sign up|log ?in|sign in|register|next page|back to top)\W*$",
+    r"^\W*(?:weiterlesen|mehr (?:lesen|erfahren|anzeigen)|anmelden|nach oben)\W*$",
+    r"^\W*(?:lire la suite|en savoir plus|voir plus|se connecter|haut de page)\W*$",
+    r"^\W*(?:leer más|ver más|más información|iniciar sesión|volver arriba)\W*$",
+    r"^\W*(?:share (?:this|on|via)|follow us|teilen auf|folgen sie uns|partager sur|suivez-nous|compartir en|síguenos)\b",
+    r"^\W*(?:(?:share|tweet|pin|like|facebook|twitter|linkedin|whatsapp|instagram|pinterest|email|print)\b\W*){2,}$",
+]))
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_kept_words", "n_failed_lines"]
 
 
@@ -61,7 +83,7 @@ def repeated_words(words: Words, length: int) -> np.ndarray:
     return np.cumsum(cover[:-1]) > 0
 
 
-def failed_lines(data: np.ndarray, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def failed_lines(data: np.ndarray, words: Words, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line whether it fails a rule; each word's line; and each line's number of words."""
     line = np.searchsorted(starts, words.start, "right") - 1
     n = np.bincount(line, minlength=len(starts) - 1)
@@ -72,10 +94,25 @@ def failed_lines(data: np.ndarray, words: Words, starts: np.ndarray) -> tuple[np
     per_line = lambda flag: 100 * np.bincount(line[flag], minlength=len(n))
     failed = (per_line(symbol) > SYMBOL_PERCENT * n) | (per_line(shout) > SHOUT_PERCENT * n) | (
         per_line(stuck) > STUCK_PERCENT * n)
-    for at in np.flatnonzero((n > 0) & (n <= BOILERPLATE_WORDS) & ~failed):
-        text = data[starts[at] : starts[at + 1]].tobytes().decode("utf-8", "replace").lower()
-        failed[at] = any(phrase in text for phrase in BOILERPLATE)
-    return failed, line, n
+    for at in np.flatnonzero((n > 0) & (n <= NOTICE_WORDS) & ~failed):
+        text = data[starts[at] : starts[at + 1]].tobytes().decode("utf-8", "replace")
+        bars = len(SEPARATOR.findall(text))
+        failed[at] = bool(NOTICES.search(text.lower()) or bars > 1 and n[at] - bars <= BAR_WORDS * (bars + 1)
+                          or n[at] >= CAPITAL_WORDS and text.isupper())
+    return failed | menus(data, words, line, n, owner), line, n
+
+
+def menus(data: np.ndarray, words: Words, line: np.ndarray, n: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Lines of menus: short ones without an end mark that follow one another in a text, lines without words aside."""
+    full = np.flatnonzero(n > 0)
+    last = np.cumsum(n[full]) - 1
+    short = (n[full] <= MENU_WORDS) & ~np.isin(data[words.end[last] - 1], np.frombuffer(END_MARKS, np.uint8))
+    new = np.ones(len(full), bool)
+    new[1:] = (short[1:] != short[:-1]) | (owner[full][1:] != owner[full][:-1])
+    run = np.cumsum(new) - 1
+    out = np.zeros(len(n), bool)
+    out[full] = short & (np.bincount(run, minlength=1)[run] >= MENU_LINES)
+    return out
 
 
 def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], list[bytes]]:
@@ -83,7 +120,7 @@ def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray],
     words = split_words(data, offsets)
     rows = len(offsets) - 1
     starts, owner = lines_of(data, offsets)
-    failed, line, n = failed_lines(data, words, starts)
+    failed, line, n = failed_lines(data, words, starts, owner)
     inside = np.zeros(len(data) + 1, np.int8)
     inside[words.start] += 1
     inside[words.end] -= 1

@@ -40,5 +40,18 @@ def test_rules_per_line(spark):
     assert out[1].text == prose + "\n" and out[1].n_failed_lines == 2
 
 
+def test_usual_page_furniture(spark):
+    # The lines are made up for the test; each stands before a sentence that stays.
+    prose = "The river rose in spring and the old mill by the bridge stood in water for a whole week, as it had before."
+    bad = ["Home\nNews\nSport\nContact", "Home · News · Sport", "Home / News / Sport / Weather", "Home > News > Sport",
+           "Read more »", "We use cookies to improve your visit.", "© 2021 The Example Post", "Share on Facebook", "Facebook Twitter Email",
+           "BUY NOW AND SAVE", "Weiterlesen …", "Diese Seite verwendet Cookies.", "Tous droits réservés", "Leer más"]
+    good = ["Chapter One", "He said: read more books", "Spring\nSummer", "The price was 3 / 4 of a crown – no more.",
+            "NATO met.", "We like cookies with milk."]
+    out = {r.doc_id: r.cleaned for r in clean_lines(docs(spark, [f"{x}\n{prose}" for x in bad + good])).collect()}
+    assert [x for i, x in enumerate(bad) if out[i].text != prose] == []
+    assert [x for i, x in enumerate(good, len(bad)) if out[i].text != f"{x}\n{prose}"] == []
+
+
 def test_empty_table(spark):
     assert clean_lines(docs(spark, [])).collect() == []
