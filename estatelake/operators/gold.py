@@ -39,9 +39,9 @@ def gold_listings(silver: DataFrame, type_terms: DataFrame) -> DataFrame:
     )
 
 
-def location_summary(gold: DataFrame) -> DataFrame:
-    """Per location: count, exact mean price / area / unit price, price extremes."""
-    agg = gold.groupBy("location").agg(
+def location_totals(gold: DataFrame, *by: str) -> DataFrame:
+    """Counts, exact sums and price extremes per location (and ``by``), which can be added up further."""
+    return gold.groupBy("location", *by).agg(
         F.count(F.lit(1)).alias("total_properties"),
         F.sum(F.col("price").cast("decimal(38,0)")).alias("_sp"),
         F.sum(F.col("area").cast("decimal(38,0)")).alias("_sa"),
@@ -50,15 +50,24 @@ def location_summary(gold: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
     )
+
+
+def location_means(totals: DataFrame, *by: str) -> DataFrame:
+    """The summary columns of ``location_totals``, after ``by``."""
     avg_unit = F.when(F.col("_nu") == 0, F.lit(None)).otherwise(
         (ratio_cents(F.col("_su"), F.col("_nu") * 100) / F.lit(100)).cast("double"))
-    return agg.select(
-        "location", "total_properties",
+    return totals.select(
+        *by, "location", "total_properties",
         mean_round_2(F.col("_sp"), F.col("total_properties")).alias("avg_price"),
         mean_round_2(F.col("_sa"), F.col("total_properties")).alias("avg_area"),
         avg_unit.alias("avg_price_per_sqm"),
         "max_price", "min_price",
-    ).orderBy(F.col("total_properties").desc(), F.col("location").asc_nulls_last())
+    )
+
+
+def location_summary(gold: DataFrame) -> DataFrame:
+    """Per location: count, exact mean price / area / unit price, price extremes."""
+    return location_means(location_totals(gold)).orderBy(F.col("total_properties").desc(), F.col("location").asc_nulls_last())
 
 
 def type_summary(gold: DataFrame) -> DataFrame:

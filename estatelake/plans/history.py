@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import history as ops
+from estatelake.operators.replay import known_rows, monthly_summaries
 from estatelake.plans.context import JobContext
 
 BUCKETS = 64
@@ -76,3 +77,9 @@ def measure_daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings on the market per day and location, with their mean price, arrivals and withdrawals."""
     ctx = JobContext(spark, data_dir)
     return ops.daily_supply(build_history(ctx), ctx.table("catalogs"), ctx.table("crawl_runs"))
+
+
+def replay_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location summary as it stood at the end of every month, from what was known by then."""
+    ctx = JobContext(spark, data_dir)
+    return monthly_summaries(known_rows(ctx.table("listing_rows"), ctx.table("api_responses")), ctx.aliases())
