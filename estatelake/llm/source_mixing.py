@@ -47,18 +47,17 @@ def with_signs(texts: DataFrame) -> DataFrame:
     return out.select(*(c for c in texts.columns if c != "text"), "n_tokens", F.explode_outer("signs").alias("sign"))
 
 
-def learn(labelled: DataFrame, trait: str, values: list[str]) -> tuple[dict[str, float], DataFrame]:
+def learn(counts: DataFrame, trait: str, values: list[str]) -> tuple[dict[str, float], DataFrame]:
     """Log odds of each value of a trait for a text without any telling sign, and what each telling sign adds to them.
 
-    ``labelled`` has ``sign`` and the trait's column, one row per document and sign. A sign counts once, however long
-    the document.
+    ``counts`` has a row per ``sign`` and, in the trait's column, how many labelled documents of each value hold it. The
+    sign of length and variety stands once in each document, null in those without words, so these give all documents.
     """
-    own = labelled.where(F.col(trait).isin(values))
-    docs = {r[trait]: r["n"] for r in own.groupBy(trait).agg(F.count_distinct("row").alias("n")).collect()}
-    docs = {v: docs.get(v, 0) for v in values}
+    signs = counts.select("sign", F.col(trait).alias("in"), sum((F.col(trait)[v] for v in values), F.lit(0)).alias("all"))
+    once = signs.where(F.col("sign").isNull() | F.col("sign").startswith("shape "))
+    docs = once.agg(*(F.coalesce(F.sum(F.col("in")[v]), F.lit(0)).alias(v) for v in values)).first().asDict()
     rows = sum(docs.values())
-    signs = own.where("sign is not null").groupBy("sign").agg(
-        F.count("*").alias("all"), F.struct(*(F.count_if(F.col(trait) == v).alias(v) for v in values)).alias("in"))
+    signs = signs.where("sign is not null")
     telling, share = F.lit(False), {}
     for v in values:
         inside, rest = F.col("in")[v], F.col("all") - F.col("in")[v]
@@ -134,11 +133,12 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column
         F.min(F.struct(*traits)).alias("traits"))
     chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(labelled_rows)
     # No more than ``labelled_rows`` ids are sent to all tasks.
-    labelled = texts.join(F.broadcast(chosen), "id").select(F.monotonically_increasing_id().alias("row"), "text", "traits.*")
-    labelled = scratch.keep(with_signs(labelled))
+    labelled = with_signs(texts.join(F.broadcast(chosen), "id").select("text", "traits.*"))
+    counts = scratch.keep(labelled.groupBy("sign").agg(
+        *(F.struct(*(F.count_if(F.col(t) == v).alias(v) for v in values[t])).alias(t) for t in traits)))
     prior, signs = {}, None
     for t in traits:
-        prior[t], own = learn(labelled, t, values[t])
+        prior[t], own = learn(counts, t, values[t])
         signs = own if signs is None else signs.join(own, "sign", "full")
     signs = scratch.keep(signs)
 
